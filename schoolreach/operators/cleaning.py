@@ -101,29 +101,33 @@ def sanitize(register: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def clean_schools(register: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Register rows that pass every rule, typed and classified by level.
+def clean_rows(tagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Typed school rows of a tagged register that pass every rule.
 
     Columns: school_id, names, category, parsed latitude/longitude/class_to,
     counts as doubles and is_high_school (0 or 1).
     """
-    tagged = tag_rejects(register, rules)
     return (
         tagged.filter(F.col("reject_rule").isNull())
         .select(
-            F.col("udise_school_code").alias("school_id"),
+            F.col("udise_school_code").cast("string").alias("school_id"),
             "school_name", "state_name", "district_name",
-            parse_number("latitude").alias("latitude"),
-            parse_number("longitude").alias("longitude"),
-            parse_number("class_to").alias("class_to"),
+            parse_number(F.col("latitude").cast("string")).alias("latitude"),
+            parse_number(F.col("longitude").cast("string")).alias("longitude"),
+            parse_number(F.col("class_to").cast("string")).alias("class_to"),
             "school_category",
-            parse_count("total_teachers").alias("total_teachers"),
-            parse_count("class_students").alias("total_students"),
+            parse_count(F.col("total_teachers").cast("string")).alias("total_teachers"),
+            parse_count(F.col("class_students").cast("string")).alias("total_students"),
         )
         .withColumn("is_high_school", is_high_school("class_to", "school_category", rules))
     )
 
 
+def clean_schools(register: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Register rows that pass every rule, typed and classified by level."""
+    return clean_rows(tag_rejects(register, rules), rules)
+
+
 def school_levels(register: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The primary/secondary split of the clean rows."""
     return clean_schools(register, rules).select(

@@ -18,6 +18,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the row count."""
+    kept = materialize(df)
+    return kept, kept.count()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
