@@ -60,6 +60,21 @@ MISSING_TOKENS = (
     "-nan",
 )
 
+# Tokens read as missing in raw CSV files: the list above plus the other
+# default missing-value spellings of common CSV readers.
+CSV_NULL_TOKENS = MISSING_TOKENS + (
+    "#NA",
+    "-NaN",
+    "1.#IND",
+    "1.#QNAN",
+    "-1.#IND",
+    "-1.#QNAN",
+    "#N/A N/A",
+)
+
+# Optional register columns a CSV header may add to the ten above.
+EXTRA_CSV_COLUMNS = ("block_name", "class_from", "school_management", "rural_urban", "pincode")
+
 # Mean radius of the earth in kilometres, as a perfect sphere.
 EARTH_RADIUS_KM = 6371.0
 

@@ -59,23 +59,29 @@ def project_gold(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in GOLD_COLUMNS])
 
 
-def gold_from_clean(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Gold rows from classified clean rows (see ``clean_rows``).
+def scored_nearest(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Primary rows of ``clean`` with their nearest secondary school, scored.
 
+    Gold's columns plus ``nearest_id``, the winning target's school_id.
     Runs the nearest-neighbour search eagerly; raises ``ValueError`` when no
     secondary school survives cleaning.
     """
     primary, secondary = split_levels(clean)
     joined = nearest_join(primary, secondary.select("school_id", "latitude", "longitude"))
-    return project_gold(score(joined, rules))
+    return score(joined, rules)
 
 
-def build_gold(register: DataFrame, rules: Rules = DEFAULT_RULES,
-               report: list | None = None) -> DataFrame:
-    """Gold table of primary schools from register rows (raw text columns).
+def gold_from_clean(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Gold rows from classified clean rows (see ``clean_rows``)."""
+    return project_gold(scored_nearest(clean, rules))
+
+
+def build_gold_detail(register: DataFrame, rules: Rules = DEFAULT_RULES,
+                      report: list | None = None) -> DataFrame:
+    """Materialized gold rows plus ``nearest_id``, from register rows (raw text).
 
-    Repeated rows are kept: one gold row per surviving primary row. If
-    ``report`` is a list, a ``GoldReport`` is appended to it.
+    Repeated rows are kept: one row per surviving primary row. If ``report``
+    is a list, a ``GoldReport`` is appended to it.
     """
     obs = Observation("gold_cleaning")
     tagged = tag_rejects(register, rules).observe(
@@ -84,7 +90,9 @@ def build_gold(register: DataFrame, rules: Rules = DEFAULT_RULES,
         F.count_if(F.col("reject_rule").isNull()).alias("kept"),
     )
     clean = materialize(clean_rows(tagged, rules))
-    gold = materialize(gold_from_clean(clean, rules))
+    detail = materialize(
+        scored_nearest(clean, rules).select(*GOLD_COLUMNS, "nearest_id")
+    )
     if report is not None:
         m = obs.get
         levels = {r["is_high_school"]: r["n"] for r in
@@ -93,7 +101,13 @@ def build_gold(register: DataFrame, rules: Rules = DEFAULT_RULES,
             rows_read=m["read"], rows_dropped=m["read"] - m["kept"], rows_kept=m["kept"],
             primary=levels.get(0, 0), secondary=levels.get(1, 0),
         ))
-    return gold
+    return detail
+
+
+def build_gold(register: DataFrame, rules: Rules = DEFAULT_RULES,
+               report: list | None = None) -> DataFrame:
+    """Gold table of primary schools from register rows (raw text columns)."""
+    return project_gold(build_gold_detail(register, rules, report))
 
 
 def run_gold_job(register: DataFrame, gold_path: str, rules: Rules = DEFAULT_RULES) -> GoldReport:

@@ -38,3 +38,15 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def output_root(spark: SparkSession) -> str:
+    """Shared folder for job outputs: the session's checkpoint folder, else
+    its warehouse folder. Both are cluster-wide locations on a real cluster."""
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/") + "/schoolreach"
+
+
+def output_path(spark: SparkSession, name: str) -> str:
+    """Location of the named output under ``output_root``."""
+    return f"{output_root(spark)}/{name}"
