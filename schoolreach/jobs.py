@@ -373,3 +373,71 @@ def write_gold_partitioned(spark: SparkSession, folder: str, out_path: str | Non
     write_gold_by_state(gold(spark, folder), out_path)
     return read_gold_by_state(spark, out_path)
 
+
+
+# ---- raw CSV submissions -----------------------------------------------------
+# These jobs take the folder the CSV submission files were landed in.
+
+def scan_csv_columns(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """The ten register columns of every data record, taken by header name, as text."""
+    from .config import REGISTER_COLUMNS
+    from .sources.csv_files import read_csv_by_header
+    return read_csv_by_header(spark, csv_folder, REGISTER_COLUMNS)
+
+
+def scan_csv_inferred(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """Every column any header names, with types inferred from the values."""
+    from .sources.csv_files import scan_csv_inferred as _scan
+    return _scan(spark, csv_folder)
+
+
+def validate_csv_files(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """Per file: header width, missing required columns, record, short and long counts.
+
+    Files that fail validation are logged.
+    """
+    from .sources.csv_files import validate_csv_folder
+    checked = validate_csv_folder(spark, csv_folder)
+    for row in checked.filter(~F.col("ok")).limit(20).collect():
+        _log.warning("CSV file %s fails validation: missing %s, %d short and %d long records",
+                     row["file_name"], row["missing"], row["short"], row["long"])
+    return checked
+
+
+def build_silver(spark: SparkSession, csv_folder: str, silver_path: str | None = None) -> DataFrame:
+    """CSV submissions to the typed silver table (written, replacing earlier output), read back."""
+    from .plans.silver import build_silver_from_csv
+    from .runtime import output_path
+    silver_path = silver_path or output_path(spark, "silver")
+    report = build_silver_from_csv(spark, csv_folder, silver_path)
+    _log.info("silver: read %d, kept %d, dropped %d", report.rows_read, report.rows_kept,
+              report.rows_dropped)
+    return read_parquet(spark, silver_path, "silver table")
+
+
+def build_gold_from_csv(spark: SparkSession, csv_folder: str, gold_path: str | None = None) -> DataFrame:
+    """Gold straight from CSV submissions (written as Parquet, replacing earlier output)."""
+    from .config import REGISTER_COLUMNS
+    from .runtime import output_path
+    from .sources.csv_files import read_csv_by_header
+    gold_path = gold_path or output_path(spark, "gold_from_csv")
+    report: list[GoldReport] = []
+    rows = read_csv_by_header(spark, csv_folder, REGISTER_COLUMNS)
+    write_parquet(project_gold(build_gold_detail(rows, DEFAULT_RULES, report)), gold_path)
+    r = report[0]
+    _log.info("gold from CSV: read %d, dropped %d, kept %d", r.rows_read, r.rows_dropped, r.rows_kept)
+    return load_gold(spark, gold_path)
+
+
+def build_gold_from_silver(spark: SparkSession, csv_folder: str, silver_path: str | None = None,
+                           gold_path: str | None = None) -> DataFrame:
+    """CSV submissions to silver (written), silver read back and turned into gold (written)."""
+    from .plans.silver import gold_via_silver
+    from .runtime import output_path
+    silver_path = silver_path or output_path(spark, "silver")
+    gold_path = gold_path or output_path(spark, "gold_from_silver")
+    gold_df, silver_report, gold_report = gold_via_silver(spark, csv_folder, silver_path)
+    write_parquet(gold_df, gold_path)
+    _log.info("silver kept %d of %d rows; gold kept %d", silver_report.rows_kept,
+              silver_report.rows_read, gold_report.rows_kept)
+    return load_gold(spark, gold_path)

@@ -33,7 +33,6 @@ MAX_FIELDS = 64
 BROADCAST_FILE_LIMIT = 200_000
 
 _WIDE = StructType([StructField(f"_c{i}", StringType()) for i in range(MAX_FIELDS)])
-_WIDE_DDL = ", ".join(f"_c{i} STRING" for i in range(MAX_FIELDS))
 
 
 class MissingColumnError(ValueError):
@@ -200,49 +199,60 @@ def field_count(record: Column) -> Column:
     return F.size(F.split(unquoted, ",", -1))
 
 
-def validate_csv_records(records: DataFrame, required: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
-    """Per submitted file: header width, missing required names, record counts.
+def validate_csv_folder(spark: SparkSession, folder: str,
+                        required: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
+    """Per CSV file under ``folder``: header width, missing required names,
+    data-record count, and counts of records with fewer or more fields than
+    the header.
 
-    ``records`` holds one row per CSV record: ``file_name``, ``row_no`` (0 for
-    the header) and ``record`` (the raw text without its line end). Counting
-    fields needs the raw record, which the CSV reader does not expose (it
-    pads short records), so the check runs on the landed records. It is one
-    grouped aggregate per file plus a join to the one-row-per-file headers.
+    The files are read as the gold job reads them (quoted line breaks stay in
+    their record). The reader's schema is wider than any record, so Spark
+    flags every record as malformed and hands over its raw text in the
+    corrupt-record column; its field count is taken from that text. Records
+    are reduced to one row per (file, field count) by a map-side partial
+    aggregate before anything is joined, so one very large file never
+    funnels its records through a single join key.
     """
-    req = F.array(*[F.lit(c) for c in required])
-    parsed = F.from_csv(F.col("record"), _WIDE_DDL, {"escape": '"'})
-    heads = records.filter(F.col("row_no") == 0).select(
-        "file_name",
-        field_count(F.col("record")).alias("columns"),
-        F.filter(
-            F.transform(F.array(*[parsed.getField(f"_c{i}") for i in range(MAX_FIELDS)]),
-                        lambda s: F.trim(s)),
-            lambda s: s.isNotNull(),
-        ).alias("names"),
-    )
-    body = (
-        records.filter(F.col("row_no") > 0)
-        .select("file_name", field_count(F.col("record")).alias("n"))
-    )
-    counted = heads.select("file_name", "columns").join(body, "file_name", "left").groupBy(
-        "file_name", "columns"
-    ).agg(
-        F.count("n").alias("records"),
-        F.count_if(F.col("n") < F.col("columns")).alias("short"),
-        F.count_if(F.col("n") > F.col("columns")).alias("long"),
-    )
-    missing = heads.select(
-        "file_name", F.filter(req, lambda c: ~F.array_contains(F.col("names"), c)).alias("missing")
-    )
-    return (
-        counted.join(missing, "file_name")
+    schema = StructType(_WIDE.fields + [StructField("_raw", StringType())])
+    records = (
+        spark.read.schema(schema)
+        .option("header", False)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_raw")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+        .csv(folder)
         .select(
-            "file_name",
-            F.col("columns").cast("int").alias("columns"),
-            "missing",
-            F.col("records").cast("bigint").alias("records"),
-            F.col("short").cast("bigint").alias("short"),
-            F.col("long").cast("bigint").alias("long"),
-            ((F.size("missing") == 0) & (F.col("short") == 0) & (F.col("long") == 0)).alias("ok"),
+            F.col("_metadata.file_path").alias("_file"),
+            F.monotonically_increasing_id().alias("_pos"),
+            F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("_fields"),
+            field_count(F.col("_raw")).alias("n"),
+        )
+    )
+    names = F.filter(F.transform("_h", lambda f: F.trim(f)), lambda f: f.isNotNull())
+    heads = records.groupBy("_file").agg(
+        F.min_by("_fields", "_pos").alias("_h"), F.min_by("n", "_pos").alias("columns"),
+    ).select("_file", "columns", names.alias("names"))
+    widths = records.groupBy("_file", "n").agg(F.count(F.lit(1)).alias("k"))
+    req = F.array(*[F.lit(c) for c in required])
+    counted = (
+        widths.join(heads, "_file")
+        .groupBy("_file", "columns", "names")
+        .agg(
+            (F.sum("k") - 1).alias("records"),
+            F.sum(F.when(F.col("n") < F.col("columns"), F.col("k")).otherwise(0)).alias("short"),
+            F.sum(F.when(F.col("n") > F.col("columns"), F.col("k")).otherwise(0)).alias("long"),
         )
     )
+    missing = F.filter(req, lambda c: ~F.array_contains(F.col("names"), c))
+    return counted.select(
+        file_name_of(F.col("_file")).alias("file_name"),
+        F.col("columns").cast("int").alias("columns"),
+        missing.alias("missing"),
+        F.col("records").cast("bigint").alias("records"),
+        F.col("short").cast("bigint").alias("short"),
+        F.col("long").cast("bigint").alias("long"),
+    ).withColumn("ok", (F.size("missing") == 0) & (F.col("short") == 0) & (F.col("long") == 0))
