@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_MAP_CENTER
 from ..functions.scoring import risk_color
 
-# Order of the priority list: most fragile first, ties by id, enrolment, distance.
-PRIORITY_ORDER = (
-    F.col("fragility_score").desc(),
-    F.col("school_id").asc(),
-    F.col("total_students").asc(),
-    F.col("distance_km").asc(),
-)
+
+def priority_order() -> tuple[Column, ...]:
+    """Order of the priority list: most fragile first, ties by id, enrolment, distance."""
+    return (
+        F.col("fragility_score").desc(),
+        F.col("school_id").asc(),
+        F.col("total_students").asc(),
+        F.col("distance_km").asc(),
+    )
+
 
 PRIORITY_COLUMNS = (
     "school_id", "school_name", "state_name", "district_name", "school_category",
@@ -214,8 +217,8 @@ def ranked_top(df: DataFrame, n: int = 100) -> DataFrame:
     ``orderBy().limit()`` is planned as a per-partition top-n followed by a
     merge of at most n rows per partition, so no full sort happens.
     """
-    top = df.orderBy(*PRIORITY_ORDER).limit(n)
-    w = Window.orderBy(*PRIORITY_ORDER)
+    top = df.orderBy(*priority_order()).limit(n)
+    w = Window.orderBy(*priority_order())
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
@@ -241,7 +244,7 @@ def district_priority_lists(gold: DataFrame, n: int = 100, spec: ViewSpec = DEFA
     view = filtered_view(gold, ViewSpec(None, None, spec.category, spec.show_deserts,
                                         spec.show_zombies, spec.ptr_low, spec.ptr_high))
     view = view.filter(F.col("state_name").isNotNull() & F.col("district_name").isNotNull())
-    top = top_per_group(view, ["state_name", "district_name"], n, PRIORITY_ORDER)
+    top = top_per_group(view, ["state_name", "district_name"], n, priority_order())
     return top.select(
         "state_name", "district_name", "rank", "school_id", "school_name", "school_category",
         "distance_km", "PTR", "total_students", "total_teachers", "fragility_score",

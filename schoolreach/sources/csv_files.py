@@ -208,7 +208,10 @@ def validate_csv_folder(spark: SparkSession, folder: str,
     The files are read as the gold job reads them (quoted line breaks stay in
     their record). The reader's schema is wider than any record, so Spark
     flags every record as malformed and hands over its raw text in the
-    corrupt-record column; its field count is taken from that text. Records
+    corrupt-record column; its field count is taken from that text (a
+    record that fills the whole schema has no raw text and counts its
+    parsed fields). Counting thus reads parsed columns too, which the CSV source
+    requires of any query over its corrupt-record column. Records
     are reduced to one row per (file, field count) by a map-side partial
     aggregate before anything is joined, so one very large file never
     funnels its records through a single join key.
@@ -229,7 +232,11 @@ def validate_csv_folder(spark: SparkSession, folder: str,
             F.col("_metadata.file_path").alias("_file"),
             F.monotonically_increasing_id().alias("_pos"),
             F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("_fields"),
-            field_count(F.col("_raw")).alias("n"),
+            F.coalesce(
+                field_count(F.col("_raw")),
+                F.size(F.filter(F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]),
+                                lambda f: f.isNotNull())),
+            ).alias("n"),
         )
     )
     names = F.filter(F.transform("_h", lambda f: F.trim(f)), lambda f: f.isNotNull())
