@@ -57,8 +57,8 @@ class SearchPlan:
     level_factor: int = 4
 
 
-SPHERE_PLAN = SearchPlan(radii=(0.5, 2.0, 8.0, 32.0, 128.0), finest_edge=16.0)
-PLANE_PLAN = SearchPlan(radii=(0.005, 0.02, 0.08, 0.32, 1.28), finest_edge=0.16)
+SPHERE_PLAN = SearchPlan(radii=(1.0, 4.0, 16.0, 64.0), finest_edge=16.0, level_factor=8)
+PLANE_PLAN = SearchPlan(radii=(0.01, 0.04, 0.16, 0.64), finest_edge=0.16, level_factor=8)
 
 
 class _Metric:
@@ -120,37 +120,64 @@ def _target_cells(targets: DataFrame, r: float) -> DataFrame:
     return out
 
 
-def _rank_candidates(pairs: DataFrame, k: int) -> DataFrame:
-    """Keep each point's k best candidates by (distance, target id).
+def _candidate(metric: _Metric, keep: Column) -> Column:
+    """One candidate target as a struct ordered by (distance, target id), or
+    NULL where ``keep`` fails. The great-circle distance is only evaluated
+    for kept rows."""
+    return F.when(
+        keep,
+        F.struct(
+            metric.distance(F.col(_PLAT), F.col(_PLON), F.col(_TLAT), F.col(_TLON)).alias("distance"),
+            F.col(_TID).alias("tid"), F.col(_TLAT).alias("tlat"), F.col(_TLON).alias("tlon"),
+            F.col("chord").alias("chord"),
+        ),
+    )
+
+
+def _best(pairs: DataFrame, point_cols: list[str], k: int, cand: Column) -> DataFrame:
+    """Reduce candidate pairs to one row per point with ``best``: its k best
+    candidates ``cand`` in (distance, target id) order.
 
-    The row_number filter is planned with a partial group limit before the
-    shuffle, so a point with very many candidates never ships them all.
+    A hash aggregate: all candidates of a point meet in the task that joined
+    them, so the map-side partial aggregate already leaves one row per point
+    and the shuffle after it moves no candidate lists. k = 1 keeps the
+    minimum struct; larger k sorts the point's candidate list and slices it.
     """
-    w = Window.partitionBy(_PLAT, _PLON).orderBy("distance", _TID)
-    return pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    if k == 1:
+        best = F.filter(F.array(F.min(cand)), lambda c: c.isNotNull())
+    else:
+        best = F.slice(F.array_sort(F.collect_list(cand)), 1, k)
+    return pairs.groupBy(*point_cols).agg(best.alias("best"))
 
 
 def _grid_round(points: DataFrame, targets: DataFrame, r: float, k: int, metric: _Metric) -> DataFrame:
-    """One grid round: k best candidates per point plus whether they are exact."""
+    """One grid round: every point with its k best candidates and whether
+    they are provably its k nearest targets.
+
+    A point meets every target inside its cell widened by r on each side,
+    so every target within ``reach`` = r + (gap from the point to its
+    nearest cell face) is among its candidates. Candidates beyond ``reach``
+    cannot make the point exact, so they are dropped on the cheap chord
+    test before the great-circle distance is computed; a point is exact
+    when it keeps at least k candidates.
+    """
     edge = 2.0 * r
     cells = {f"c{a}": _cell("p_", a, edge) for a in _AXES}
+    gaps = [
+        F.least(F.col(f"p_{a}") - F.col(f"c{a}") * F.lit(edge),
+                (F.col(f"c{a}") + F.lit(1)) * F.lit(edge) - F.col(f"p_{a}"))
+        for a in _AXES
+    ]
+    point_cols = points.columns
     pairs = (
         points.withColumns(cells)
-        .join(_target_cells(targets, r), on=["cx", "cy", "cz"])
+        .withColumn("reach", F.lit(r) + F.greatest(F.least(*gaps), F.lit(0.0)))
+        .join(_target_cells(targets, r), on=["cx", "cy", "cz"], how="left")
         .withColumn("chord", _chord("p_", "t_"))
-        .withColumn("distance", metric.distance(F.col(_PLAT), F.col(_PLON), F.col(_TLAT), F.col(_TLON)))
     )
-    return _rank_candidates(pairs, k)
-
-
-def _flag_exact(ranked: DataFrame, r: float, k: int) -> DataFrame:
-    """Mark points whose k best candidates all lie within r (so nothing is missed).
-
-    The window uses the same partitioning as the ranking, so it adds no shuffle.
-    """
-    w = Window.partitionBy(_PLAT, _PLON)
-    exact = (F.count(F.lit(1)).over(w) >= k) & (F.max("chord").over(w) <= F.lit(r))
-    return ranked.withColumn("exact", exact)
+    keep = F.coalesce(F.col("chord") <= F.col("reach"), F.lit(False))
+    best = _best(pairs, point_cols, k, _candidate(metric, keep))
+    return best.withColumn("exact", F.size("best") >= k)
 
 
 def _level_index(prefix: str, finest: float, level: int, factor: int) -> dict[str, Column]:
@@ -253,9 +280,8 @@ def _hierarchical(points: DataFrame, targets: DataFrame, plan: SearchPlan, span:
         cands.select(*points.columns, "cx", "cy", "cz")
         .join(keyed_targets, on=["cx", "cy", "cz"])
         .withColumn("chord", _chord("p_", "t_"))
-        .withColumn("distance", metric.distance(F.col(_PLAT), F.col(_PLON), F.col(_TLAT), F.col(_TLON)))
     )
-    return _rank_candidates(pairs, k)
+    return _best(pairs, points.columns, k, _candidate(metric, F.lit(True)))
 
 
 def _extent(points: DataFrame, targets: DataFrame) -> float:
@@ -306,21 +332,23 @@ def k_nearest(points: DataFrame, targets: DataFrame, *, k: int = 1, metric: str
         raise ValueError("nearest-neighbour search needs at least one target")
 
     found = []
-    open_pts = pts
-    keep = [_PLAT, _PLON, "rank", _TID, _TLAT, _TLON, "distance"]
+    open_pts = materialize(pts)
     for r in plan.radii:
-        flagged = materialize(_flag_exact(_grid_round(open_pts, tg, r, k, m), r, k))
-        done = flagged.filter("exact").select(*keep)
-        found.append(done)
-        open_pts = open_pts.join(done.select(_PLAT, _PLON).distinct(), on=[_PLAT, _PLON], how="left_anti")
+        flagged = materialize(_grid_round(open_pts, tg, r, k, m))
+        found.append(flagged.filter("exact").select(_PLAT, _PLON, "best"))
+        open_pts = flagged.filter(~F.col("exact")).select(*pts.columns)
     open_pts, remaining = materialize_counted(open_pts)
     if remaining:
         span = _extent(open_pts, tg)
-        found.append(materialize(_hierarchical(open_pts, tg, plan, span, k, m).select(*keep)))
+        found.append(materialize(_hierarchical(open_pts, tg, plan, span, k, m)).select(_PLAT, _PLON, "best"))
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
-    return out
+    ranked = out.select(_PLAT, _PLON, F.posexplode("best").alias("rank", "c"))
+    return ranked.select(
+        _PLAT, _PLON, (F.col("rank") + 1).alias("rank"), F.col("c.tid").alias(_TID),
+        F.col("c.tlat").alias(_TLAT), F.col("c.tlon").alias(_TLON), F.col("c.distance").alias("distance"),
+    )
 
 
 def nearest_join(points: DataFrame, targets: DataFrame, *, lat: str = "latitude", lon: str = "longitude",
