@@ -9,6 +9,7 @@ one gold table for every interaction.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,10 +95,34 @@ def run_build_gold(spark: SparkSession, folder: str, gold_path: str) -> GoldRepo
     return report[0]
 
 
-def build_gold_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold from each school code's current row only."""
-    latest = reg.latest_record_per_school(register_table(spark, folder))
-    return project_gold(build_gold_detail(latest))
+def build_gold_latest(spark: SparkSession, folder: str, gold_path: str | None = None) -> DataFrame:
+    """Gold from each school code's current row only, written as Parquet
+    (replacing earlier output) and read back. Rows read, superseded, dropped
+    by cleaning and kept are logged."""
+    from .runtime import output_path
+    gold_path = gold_path or output_path(spark, "gold_latest")
+    register = register_table(spark, folder)
+    latest = reg.latest_record_per_school(register)
+    report: list[GoldReport] = []
+    write_parquet(project_gold(build_gold_detail(latest, DEFAULT_RULES, report)), gold_path)
+    r = report[0]
+    read = register.count()
+    _log.info("gold from current rows: read %d, superseded %d, dropped %d, kept %d",
+              read, read - r.rows_read, r.rows_dropped, r.rows_kept)
+    return load_gold(spark, gold_path)
+
+
+def desert_status_changes(spark: SparkSession, folder: str,
+                          cutoff: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Schools whose current-row gold changes once uploads from ``cutoff`` (UTC) on count."""
+    from .plans.changes import desert_status_changes as _changes
+    return _changes(register_table(spark, folder), cutoff)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """All panels of the dashboard for the most recent logged request's selection."""
+    spec = dash.latest_request(view_requests_table(spark, folder))
+    return dash.dashboard_refresh(gold(spark, folder), spec)
 
 
 def nearest_join(spark: SparkSession, folder: str) -> DataFrame:

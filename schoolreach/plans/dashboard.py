@@ -337,3 +337,56 @@ def density_grid(view: DataFrame, cell_deg: float = 0.25) -> DataFrame:
                 (F.col("cell_lat") * F.lit(cell_deg)).alias("lat_low"),
                 (F.col("cell_lon") * F.lit(cell_deg)).alias("lon_low"), "n")
     )
+
+
+def latest_request(requests: DataFrame) -> ViewSpec:
+    """The selection of the most recent logged request (ties: greatest id);
+    the default view when there are none. One row reaches the driver."""
+    row = requests.orderBy(F.col("requested_at").desc(), F.col("request_id").desc()).limit(1).collect()
+    if not row:
+        return DEFAULT_VIEW
+    r = row[0]
+    return ViewSpec(r["state_name"], r["district_name"], r["school_category"], bool(r["show_deserts"]),
+                    bool(r["show_zombies"]), float(r["ptr_low"]), float(r["ptr_high"]))
+
+
+def _panel(name: str, df: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Rows of one panel as (panel, item, JSON payload); ``item`` numbers the
+    rows in ``order`` when one is given."""
+    item = F.row_number().over(Window.orderBy(*order)) if order else F.monotonically_increasing_id() + 1
+    return df.select(
+        F.lit(name).alias("panel"), item.cast("bigint").alias("item"),
+        F.to_json(F.struct(*df.columns)).alias("payload"),
+    )
+
+
+def dashboard_refresh(gold: DataFrame, spec: ViewSpec = DEFAULT_VIEW) -> DataFrame:
+    """Everything one interaction shows, for the selection ``spec``.
+
+    Panels: the filter choices (states, districts of the chosen state or all
+    districts, categories), the KPI row as numbers and as display text, the
+    map points and map centre, the distance and ratio histograms and the
+    priority list. The view is cached for the panels that share it.
+    """
+    view = filtered_view(gold, spec).cache()
+    points = map_points(gold, spec)
+    kpis = kpi_summary(view)
+    districts = (districts_of_state(gold, spec.state) if spec.state is not None
+                 else options(gold, "district_name"))
+    panels = [
+        _panel("state_options", options(gold, "state_name"), ["ord"]),
+        _panel("district_options", districts, ["ord"]),
+        _panel("category_options", options(gold, "school_category"), ["ord"]),
+        _panel("kpis", kpis),
+        _panel("kpi_text", format_kpis(kpis)),
+        _panel("map_points", points.select("school_id", "school_name", "latitude", "longitude",
+                                           "is_desert", "is_zombie", "R", "G", "B")),
+        _panel("map_center", map_center(points)),
+        _panel("distance_histogram", histogram(view, "distance_km"), ["bin"]),
+        _panel("ptr_histogram", histogram(view, "PTR"), ["bin"]),
+        _panel("priority_list", format_priority_list(priority_list(view)), ["rank"]),
+    ]
+    out = panels[0]
+    for p in panels[1:]:
+        out = out.unionByName(p)
+    return out

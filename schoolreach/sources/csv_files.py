@@ -39,10 +39,11 @@ class MissingColumnError(ValueError):
     """A CSV file's header lacks a required column."""
 
 
-def _raw_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of every CSV file under ``folder`` with file path and position."""
+def _csv_reader(reader):
+    """The CSV options every register read uses: headerless wide text rows,
+    quoted line breaks kept inside their record, all files under a folder."""
     return (
-        spark.read.schema(_WIDE)
+        reader.schema(_WIDE)
         .option("header", False)
         .option("multiLine", True)
         .option("quote", '"')
@@ -50,12 +51,36 @@ def _raw_records(spark: SparkSession, folder: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
+    )
+
+
+def with_positions(rows: DataFrame) -> DataFrame:
+    """Records of a (batch) CSV scan as file path, position and field array.
+
+    A multi-line CSV file is never split, so its records reach one task in
+    file order and the increasing id numbers them in that order.
+    """
+    return rows.select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("_fields"),
+    )
+
+
+def _raw_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every CSV file under ``folder`` with file path and position."""
+    return with_positions(_csv_reader(spark.read).csv(folder))
+
+
+def csv_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """The CSV files landing under ``folder`` as a stream of raw wide rows
+    with their file's metadata; ``with_positions`` turns a micro-batch of it
+    into records. A file is always read whole within one micro-batch."""
+    return (
+        _csv_reader(spark.readStream)
+        .option("maxFilesPerTrigger", files_per_batch)
         .csv(folder)
-        .select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.monotonically_increasing_id().alias("_pos"),
-            F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("_fields"),
-        )
+        .select("*", "_metadata")
     )
 
 
@@ -113,7 +138,13 @@ def read_csv_by_header(spark: SparkSession, folder: str, columns: Sequence[str],
     token. A header-only file adds no rows. A file whose header lacks one of
     ``required`` stops the read with ``MissingColumnError``.
     """
-    records = _raw_records(spark, folder)
+    return records_by_header(_raw_records(spark, folder), columns, required, keep_file)
+
+
+def records_by_header(records: DataFrame, columns: Sequence[str],
+                      required: Sequence[str] = REGISTER_COLUMNS,
+                      keep_file: bool = False) -> DataFrame:
+    """``read_csv_by_header`` over records already scanned (see ``with_positions``)."""
     headers = _file_headers(records)
     if required:
         _checked_headers(headers, required)
