@@ -119,6 +119,17 @@ def desert_status_changes(spark: SparkSession, folder: str,
     return _changes(register_table(spark, folder), cutoff)
 
 
+def incremental_gold_update(spark: SparkSession, folder: str, store_path: str | None = None,
+                            stop_after: int | None = None) -> DataFrame:
+    """Merge the register into a stored gold table month by month (skipping
+    months merged by an earlier run) and return the stored gold table."""
+    from .plans.incremental import GoldStore, replay_by_month
+    from .runtime import output_path
+    store = GoldStore(spark, store_path or output_path(spark, "gold_store"))
+    replay_by_month(spark, register_table(spark, folder), store, stop_after)
+    return store.gold()
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """All panels of the dashboard for the most recent logged request's selection."""
     spec = dash.latest_request(view_requests_table(spark, folder))
