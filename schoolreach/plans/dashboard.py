@@ -252,9 +252,13 @@ def district_priority_lists(gold: DataFrame, n: int = 100, spec: ViewSpec = DEFA
 
 
 def fixed_decimals(c: Column | str, places: int) -> Column:
-    """A number as plain text with ``places`` decimals, half to even."""
+    """A number as plain text with ``places`` decimals.
+
+    ``format_number`` rounds the exact stored double half to even (so 0.15,
+    stored just below, gives 0.1); its group commas are removed.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.format_string(f"%.{places}f", F.bround(col.cast("double"), places))
+    return F.regexp_replace(F.format_number(col.cast("double"), places), ",", "")
 
 
 def format_priority_list(top: DataFrame) -> DataFrame:

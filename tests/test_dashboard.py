@@ -114,3 +114,12 @@ def test_priority_list_order(spark):
                          ascending=[False, True, True, True]).head(100)
     assert list(top.school_id) == list(want.school_id)
     assert list(top["rank"]) == list(range(1, len(want) + 1))
+
+
+def test_display_text_rounds_stored_value_half_even(spark):
+    vals = [0.15, 0.25, 2.675, 12.5, 13.5, -0.05, 1234567.25, None]
+    df = spark.createDataFrame([(v,) for v in vals], "x DOUBLE")
+    got = [r[0] for r in df.select(dash.fixed_decimals("x", 1)).collect()]
+    assert got == [None if v is None else f"{v:.1f}" for v in vals]
+    got0 = [r[0] for r in df.select(dash.fixed_decimals("x", 0)).collect()]
+    assert got0 == [None if v is None else f"{v:.0f}" for v in vals]
