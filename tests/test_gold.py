@@ -62,3 +62,19 @@ def test_build_gold_writes_and_reruns(spark, data_dir, scratch):
     assert first == second
     assert first.rows_read == first.rows_kept + first.rows_dropped
     assert spark.read.parquet(out).count() == first.primary
+
+
+GOLD_LATEST_SQL = (Path(jobs.__file__).parent / "plans" / "gold_latest_table.sql").read_text()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_gold_latest_matches_sql(spark, data_dir, scale):
+    from schoolreach.plans.changes import gold_latest
+    folder = data_dir / scale
+    got = ordered(gold_latest(spark.read.parquet(f"{folder}/school_register.parquet")).toPandas())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW school_register AS SELECT * FROM read_parquet('{folder}/school_register.parquet')")
+    want = ordered(con.execute(GOLD_LATEST_SQL).df())
+    assert list(got.school_id) == list(want.school_id)
+    assert np.allclose(got.distance_km.to_numpy(), want.distance_km.to_numpy(), rtol=1e-12, atol=1e-9)
+    assert (got.fragility_score.to_numpy() == want.fragility_score.to_numpy()).all()
