@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..config import EARTH_RADIUS_KM
@@ -43,6 +43,10 @@ _PLAT, _PLON = "_p_lat", "_p_lon"
 _TLAT, _TLON, _TID = "_t_lat", "_t_lon", "_t_id"
 _AXES = ("x", "y", "z")
 
+# Open points of a grid round that may be broadcast to the targets instead of
+# shuffling both sides (counted before each round, so the bound is checked).
+BROADCAST_POINT_LIMIT = 200_000
+
 
 @dataclass(frozen=True)
 class SearchPlan:
@@ -150,16 +154,21 @@ def _best(pairs: DataFrame, point_cols: list[str], k: int, cand: Column) -> Data
     return pairs.groupBy(*point_cols).agg(best.alias("best"))
 
 
-def _grid_round(points: DataFrame, targets: DataFrame, r: float, k: int, metric: _Metric) -> DataFrame:
+def _grid_round(points: DataFrame, targets: DataFrame, r: float, k: int, metric: _Metric,
+                broadcast_points: bool = False) -> DataFrame:
     """One grid round: every point with its k best candidates and whether
     they are provably its k nearest targets.
 
     A point meets every target inside its cell widened by r on each side,
     so every target within ``reach`` = r + (gap from the point to its
     nearest cell face) is among its candidates. Candidates beyond ``reach``
-    cannot make the point exact, so they are dropped on the cheap chord
-    test before the great-circle distance is computed; a point is exact
-    when it keeps at least k candidates.
+    cannot make the point exact, so they are nulled on the cheap chord test
+    before the great-circle distance is computed; a point is exact when it
+    keeps at least k candidates.
+
+    With ``broadcast_points`` (the caller has checked that few points are
+    left) the points are broadcast and the targets stream past them with no
+    shuffle; points that meet no target are added back with no candidates.
     """
     edge = 2.0 * r
     cells = {f"c{a}": _cell("p_", a, edge) for a in _AXES}
@@ -169,14 +178,19 @@ def _grid_round(points: DataFrame, targets: DataFrame, r: float, k: int, metric:
         for a in _AXES
     ]
     point_cols = points.columns
-    pairs = (
-        points.withColumns(cells)
-        .withColumn("reach", F.lit(r) + F.greatest(F.least(*gaps), F.lit(0.0)))
-        .join(_target_cells(targets, r), on=["cx", "cy", "cz"], how="left")
-        .withColumn("chord", _chord("p_", "t_"))
+    keyed = points.withColumns(cells).withColumn(
+        "reach", F.lit(r) + F.greatest(F.least(*gaps), F.lit(0.0))
     )
+    if broadcast_points:
+        pairs = _target_cells(targets, r).join(F.broadcast(keyed), on=["cx", "cy", "cz"])
+    else:
+        pairs = keyed.join(_target_cells(targets, r), on=["cx", "cy", "cz"], how="left")
+    pairs = pairs.withColumn("chord", _chord("p_", "t_"))
     keep = F.coalesce(F.col("chord") <= F.col("reach"), F.lit(False))
     best = _best(pairs, point_cols, k, _candidate(metric, keep))
+    if broadcast_points:
+        found = F.coalesce(F.col("best"), F.filter(F.array(F.col("best")[0]), lambda c: c.isNotNull()))
+        best = points.join(F.broadcast(best), on=point_cols, how="left").withColumn("best", found)
     return best.withColumn("exact", F.size("best") >= k)
 
 
@@ -332,12 +346,20 @@ def k_nearest(points: DataFrame, targets: DataFrame, *, k: int = 1, metric: str
         raise ValueError("nearest-neighbour search needs at least one target")
 
     found = []
-    open_pts = materialize(pts)
+    open_pts, remaining = materialize_counted(pts)
     for r in plan.radii:
-        flagged = materialize(_grid_round(open_pts, tg, r, k, m))
+        if remaining == 0 and found:
+            break
+        obs = Observation(f"grid_round_{r}")
+        small = remaining <= BROADCAST_POINT_LIMIT
+        flagged = materialize(
+            _grid_round(open_pts, tg, r, k, m, small).observe(obs, F.count_if(~F.col("exact")).alias("open"))
+        )
+        remaining = obs.get["open"]
         found.append(flagged.filter("exact").select(_PLAT, _PLON, "best"))
         open_pts = flagged.filter(~F.col("exact")).select(*pts.columns)
-    open_pts, remaining = materialize_counted(open_pts)
+    if remaining:
+        open_pts = materialize(open_pts)
     if remaining:
         span = _extent(open_pts, tg)
         found.append(materialize(_hierarchical(open_pts, tg, plan, span, k, m)).select(_PLAT, _PLON, "best"))
