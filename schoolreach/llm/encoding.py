@@ -27,6 +27,7 @@ SAFE_CUT = re.compile(rf"(?<=[^{SPACE}])(?=[{SPACE}])")
 BATCH_CHARS = 1_000_000
 CACHED_UNITS = 400_000
 CACHED_LENGTH = 64
+WORDS_AT_ONCE = 50
 
 
 def _byte_symbols() -> dict[int, str]:
@@ -77,6 +78,9 @@ class Encoder:
         if self.splits:
             self._bare = Tokenizer(full.model)
             self._symbols = _byte_symbols()
+            merged = [token for token in full.get_vocab() if len(token) > 1]
+            self._between = next(b for b in range(32) if not any(self._symbols[b] in token for token in merged))
+            self._between_id = full.token_to_id(self._symbols[self._between])
             self._new: dict[str, bytes] = {}
             self._old: dict[str, bytes] = {}
 
@@ -85,19 +89,28 @@ class Encoder:
         if len(self._new) > CACHED_UNITS:
             self._old, self._new = self._new, {}
         missing = units.difference(self._new)
-        for unit in missing.intersection(self._old):
-            self._new[unit] = self._old[unit]
-        missing.difference_update(self._old)
+        again = {u: self._old[u] for u in missing if u in self._old}
+        self._new.update(again)
+        missing.difference_update(again)
         long: dict[str, bytes] = {}
         words = [u for u in missing if WORD.fullmatch(u)]
         others = list(missing.difference(words))
-        symbols = [u.encode().decode("latin-1").translate(self._symbols) for u in words]
-        bare = (e.ids for e in self._bare.encode_batch_fast(symbols, add_special_tokens=False))
-        for found, ids_of in ((words, bare), (others, iter(self._whole(others)))):
-            for unit, ids in zip(found, ids_of, strict=True):
-                (self._new if len(unit) <= CACHED_LENGTH else long)[unit] = np.array(ids, "<u4").tobytes()
+        found = [*self._ids_of_words(words), *zip(others, (np.array(ids, "<u4").tobytes() for ids in self._whole(others)))]
+        for unit, ids in found:
+            (self._new if len(unit) <= CACHED_LENGTH else long)[unit] = ids
         return long
 
+    def _ids_of_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Encode many words in one string, parted by a byte that no merge of the vocabulary contains."""
+        groups = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        joined = [chr(self._between).join(g).encode().decode("latin-1").translate(self._symbols) for g in groups]
+        for group, encoded in zip(groups, self._bare.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for word, stop in zip(group, [*(4 * np.flatnonzero(ids == self._between_id)).tolist(), len(data)], strict=True):
+                yield word, data[start:stop]
+                start = stop + 4
+
     def _batch(self, texts: list[str]) -> list[bytes]:
         if not self.splits:
             return [np.array(ids, "<u4").tobytes() for ids in self._whole(texts)]
