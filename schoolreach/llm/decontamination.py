@@ -14,12 +14,14 @@ WINDOW_WORDS = 10
 GRAM_WORDS = 5
 BROADCAST_FINGERPRINTS = 500_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# ASCII but for letters, digits and the space.
+SIGNS = "".join(c for c in map(chr, range(128)) if not c.isalnum() and c != " ")
 
 
 def words(text: str) -> Column:
     """Words of a text column: runs of 0-9, a-z and non-ASCII characters, with A-Z lower-cased."""
-    lower = F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER)
-    return F.regexp_extract_all(lower, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    spaced = F.translate(F.coalesce(F.col(text), F.lit("")), UPPER + SIGNS, LOWER + " " * len(SIGNS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def winnowed(texts: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
@@ -107,8 +109,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
         lambda done: done["n"])
     hits = passage_hits(documents, benchmark, window).groupBy(F.col("doc_id").alias("_id")).agg(
         covered.alias("_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("_items"))
-    counted = documents.select("doc_id", F.regexp_count(
-        F.coalesce("text", F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long").alias("n_words"))
+    counted = documents.select("doc_id", F.size(words("text")).cast("long").alias("n_words"))
     return counted.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
         "doc_id", "n_words", F.coalesce("_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("_items", F.array().cast("array<string>")).alias("items"))
