@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 # The characters that \s matches in the tokenizers library.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -25,7 +26,7 @@ WORD = re.compile(rf" ?[{LETTER}]+")
 SAFE_CUT = re.compile(rf"(?<=[^{SPACE}])(?=[{SPACE}])")
 
 BATCH_CHARS = 1_000_000
-CACHED_UNITS = 400_000
+CACHED_UNITS = 300_000
 CACHED_LENGTH = 64
 WORDS_AT_ONCE = 50
 
@@ -49,6 +50,12 @@ def parts(text: str, size: int = BATCH_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+def strings(column: pa.Array) -> Iterator[str]:
+    """The values of an Arrow column, some at a time, as Python strings take much more memory."""
+    for first in range(0, len(column), 500):
+        yield from column.slice(first, 500).to_pylist()
+
+
 class Encoder:
     """Ids of whole texts, without begin, end, truncation or padding."""
 
@@ -137,9 +144,9 @@ class Encoder:
                     batch, held = [], 0
         yield from zip([k for k, _ in batch], self._batch([t for _, t in batch]))
 
-    def counts(self, texts: list[str]) -> np.ndarray:
-        """Number of ids of each text."""
-        total = np.zeros(len(texts), np.int64)
+    def counts(self, texts: Iterable[str], n: int) -> np.ndarray:
+        """Number of ids of each of ``n`` texts."""
+        total = np.zeros(n, np.int64)
         for i, ids in self.encode(texts):
             total[i] += len(ids) // 4
         return total

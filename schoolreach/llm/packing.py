@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.tables import read_table
-from .encoding import encoder, read_tokenizer
+from .encoding import encoder, read_tokenizer, strings
 from .store import stored
 from .token_counts import TOKENIZER
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+BATCH_BYTES = 8_000_000
 
 
 class Run(NamedTuple):
@@ -171,27 +172,39 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(model, kind)
         for batch in batches:
-            row, piece, start, ids = [], [], [], []
-            for i, own in enumerate(known.ids(batch.column(1).to_pylist())):
+            rows: list[tuple[int, int, int, bytes]] = []
+            held = 0
+
+            def made() -> pa.RecordBatch:
+                row, piece, start, ids = zip(*rows)
+                return pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                     pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                    names=["doc_id", "piece", "start", "length", "ids"])
+
+            for i, own in enumerate(known.ids(strings(batch.column(1)))):
                 own += end
                 n = len(own) // 4
-                stops = range((n - 1) % size + 1, n + 1, size)
-                for k, stop in enumerate(stops):
-                    begin = max(0, stop - size) if k else 0
-                    row.append(i)
-                    piece.append(k)
-                    start.append(begin)
-                    ids.append(own[4 * begin:4 * stop])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                 pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                names=["doc_id", "piece", "start", "length", "ids"])
+                for k, stop in enumerate(range((n - 1) % size + 1, n + 1, size)):
+                    begin = stop - size if k else 0
+                    rows.append((i, k, begin, own[4 * begin:4 * stop]))
+                held += len(own)
+                if held >= BATCH_BYTES:
+                    yield made()
+                    rows, held = [], 0
+            if rows:
+                yield made()
 
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     schema = T.StructType([rows.schema[0], *T.DataType.fromDDL("piece int, start long, length long, ids binary")])
     return rows.mapInArrow(cut, schema)
 
 
+def pack_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The token pieces of ``documents``, ids included, with their places in sequences of ``size`` tokens."""
+    return pack(token_pieces(documents, tokenizer, size), size)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in training sequences of 1024 tokens, with a checksum of its ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)

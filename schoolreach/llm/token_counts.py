@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.tables import read_table
-from .encoding import encoder, read_tokenizer
+from .encoding import encoder, read_tokenizer, strings
 
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
@@ -33,7 +33,7 @@ def token_counts(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", t
         for batch in batches:
             texts = batch.column(1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pc.binary_length(texts).cast(pa.int64()), pa.array(known.counts(texts.to_pylist()))],
+                [batch.column(0), pc.binary_length(texts).cast(pa.int64()), pa.array(known.counts(strings(texts), len(texts)))],
                 names=[id_col, "n_bytes", "n_tokens"])
 
     rows = documents.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..sources.tables import read_table
 from .elias_fano import EliasFano, encode
-from .encoding import encoder, read_tokenizer
+from .encoding import encoder, read_tokenizer, strings
 from .packing import END_ID
 from .store import new_path
 from .token_counts import TOKENIZER
@@ -53,7 +53,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
         for batch in batches:
             kinds = batch.column(0).type
-            for doc, own in zip(batch.column(0).to_pylist(), known.ids(batch.column(1).to_pylist()), strict=True):
+            for doc, own in zip(batch.column(0).to_pylist(), known.ids(strings(batch.column(1))), strict=True):
                 docs.append(doc)
                 ids.append(own + end)
                 stops.append(stops[-1] + len(own) // 4 + 1)
