@@ -217,7 +217,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             found, counts = np.unique(np.concatenate(named), return_counts=True)
             found = found[counts > 1]
             for r, own in zip(rows, named):
-                own = np.unique(own[np.isin(own, found)])
+                own = np.unique(own)
+                at = np.minimum(np.searchsorted(found, own), max(0, len(found) - 1))
+                own = own[found[at] == own] if len(found) else own[:0]
                 if len(own):
                     yield pa.RecordBatch.from_pydict({"chunk": [r["chunk"]], "grams": [own.tobytes()]})
 

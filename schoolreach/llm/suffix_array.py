@@ -24,6 +24,27 @@ def smaller_types(data: np.ndarray) -> np.ndarray:
     return np.append(data[:-1] < data[1:], False)[after]
 
 
+def sorted_by_words(starts: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """``starts`` in ascending order of the ``DEPTH`` bytes from there on; ``order`` is ``words`` of the text.
+
+    Each step sorts by eight more bytes, and only what is still equal.
+    """
+    starts = starts[np.argsort(order[starts])]
+    equal = np.zeros(len(starts) + 1, bool)
+    equal[1:-1] = order[starts[1:]] == order[starts[:-1]]
+    for k in range(WORD, DEPTH, WORD):
+        at = np.flatnonzero(equal[:-1] | equal[1:])
+        if not len(at):
+            break
+        group = (~equal[at]).cumsum()
+        found = starts[at]
+        key = order[found + k]
+        by_key = np.lexsort((key, group))
+        starts[at], key = found[by_key], key[by_key]
+        equal[at[1:]] &= key[1:] == key[:-1]
+    return starts
+
+
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes of ``data`` in ascending order of their first ``DEPTH`` bytes.
 
@@ -35,7 +56,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     smaller = smaller_types(data)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]).astype(np.int32) + 1
     order = words(np.concatenate([data, np.zeros(DEPTH, np.uint8)]))
-    leftmost = leftmost[np.lexsort([order[leftmost + k] for k in range(DEPTH - WORD, -1, -WORD)])]
+    leftmost = sorted_by_words(leftmost, order)
     counts = np.bincount(data, minlength=256)
     ends = counts.cumsum()
     starts = ends - counts
