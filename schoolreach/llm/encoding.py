@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ SAFE_CUT = re.compile(rf"(?<=[^{SPACE}])(?=[{SPACE}])")
 BATCH_CHARS = 1_000_000
 CACHED_UNITS = 300_000
 CACHED_LENGTH = 64
+KEPT_UNITS = 60_000
 WORDS_AT_ONCE = 50
 
 
@@ -163,6 +165,12 @@ class Encoder:
             yield b"".join(held)
 
 
+    def rest(self) -> None:
+        """Forget all but the first units met, which are the most frequent ones: idle workers keep their memory."""
+        if self.splits:
+            self._old, self._new = {}, dict(islice(self._new.items(), KEPT_UNITS))
+
+
 @lru_cache(maxsize=2)
 def encoder(model: bytes, kind: str) -> Encoder:
     """One encoder for each tokenizer and Python process, so that its units stay known."""

@@ -194,6 +194,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKE
                     rows, held = [], 0
             if rows:
                 yield made()
+        known.rest()
 
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     schema = T.StructType([rows.schema[0], *T.DataType.fromDDL("piece int, start long, length long, ids binary")])

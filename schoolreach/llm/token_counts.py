@@ -35,6 +35,7 @@ def token_counts(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pc.binary_length(texts).cast(pa.int64()), pa.array(known.counts(strings(texts), len(texts)))],
                 names=[id_col, "n_bytes", "n_tokens"])
+        known.rest()
 
     rows = documents.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     schema = T.StructType([rows.schema[0], T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())])

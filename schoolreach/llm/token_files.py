@@ -62,6 +62,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
                     docs, ids, stops, block = [], [], [0], block + 1
         if docs:
             yield made()
+        known.rest()
 
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     schema = T.StructType([
