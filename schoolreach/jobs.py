@@ -26,7 +26,6 @@ from .operators.cleaning import (
     sanitize as _sanitize,
     school_levels as _school_levels,
     source_file_audit as _source_file_audit,
-    typed_silver,
 )
 from .operators.nearest import k_nearest, knn_join as _knn_join
 from .plans import dashboard as dash
@@ -38,7 +37,7 @@ from .sources.tables import read_parquet, read_table, write_parquet
 
 _log = logging.getLogger(__name__)
 _lock = threading.Lock()
-_gold_cache: dict[tuple[str, str], tuple[DataFrame, GoldReport]] = {}
+_gold_cache: dict[tuple[str, str], tuple[tuple, tuple[DataFrame, GoldReport]]] = {}
 
 # Names the fixed-selection jobs use.
 SAMPLE_DISTRICT = "Riverside"
@@ -57,15 +56,19 @@ def gold_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gold_entry(spark: SparkSession, folder: str) -> tuple[DataFrame, GoldReport]:
-    key = (spark.sparkContext.applicationId, folder)
+    """Gold of the register as its files are now: new or changed files build it anew."""
+    register = register_table(spark, folder)
+    files = register.agg(F.max("_metadata.file_modification_time"), F.count_distinct("_metadata.file_path"),
+                         F.count("*")).first()
+    key, state = (spark.sparkContext.applicationId, folder), tuple(files)
     with _lock:
         found = _gold_cache.get(key)
-    if found is not None:
-        return found
+    if found is not None and found[0] == state:
+        return found[1]
     report: list[GoldReport] = []
-    built = build_gold_detail(register_table(spark, folder), DEFAULT_RULES, report)
+    built = build_gold_detail(register, DEFAULT_RULES, report)
     with _lock:
-        _gold_cache[key] = (built, report[0])
+        _gold_cache[key] = state, (built, report[0])
     return built, report[0]
 
 
@@ -79,7 +82,7 @@ def build_gold(spark: SparkSession, folder: str, gold_path: str | None = None) -
     """Gold built from the register, written as Parquet (replacing earlier
     output), read back. The row counts of the build are logged."""
     from .runtime import output_path
-    gold_path = gold_path or output_path(spark, "gold")
+    gold_path = gold_path or output_path(spark, "gold", folder)
     detail, report = _gold_entry(spark, folder)
     write_parquet(project_gold(detail), gold_path)
     _log.info("gold: read %d, dropped %d, kept %d (primary %d, secondary %d)", report.rows_read,
@@ -100,7 +103,7 @@ def build_gold_latest(spark: SparkSession, folder: str, gold_path: str | None =
     (replacing earlier output) and read back. Rows read, superseded, dropped
     by cleaning and kept are logged."""
     from .runtime import output_path
-    gold_path = gold_path or output_path(spark, "gold_latest")
+    gold_path = gold_path or output_path(spark, "gold_latest", folder)
     register = register_table(spark, folder)
     latest = reg.latest_record_per_school(register)
     report: list[GoldReport] = []
@@ -125,7 +128,7 @@ def incremental_gold_update(spark: SparkSession, folder: str, store_path: str |
     months merged by an earlier run) and return the stored gold table."""
     from .plans.incremental import GoldStore, replay_by_month
     from .runtime import output_path
-    store = GoldStore(spark, store_path or output_path(spark, "gold_store"))
+    store = GoldStore(spark, store_path or output_path(spark, "gold_store", folder))
     replay_by_month(spark, register_table(spark, folder), store, stop_after)
     return store.gold()
 
@@ -191,7 +194,7 @@ def quarantine_rejects(spark: SparkSession, folder: str, out_path: str | None =
     rejects = _quarantine_rejects(register_table(spark, folder))
     if out_path is None:
         from .runtime import output_path
-        out_path = output_path(spark, "quarantine")
+        out_path = output_path(spark, "quarantine", folder)
     write_parquet(rejects, out_path)
     return read_parquet(spark, out_path, "quarantine table")
 
@@ -208,8 +211,19 @@ def school_levels(spark: SparkSession, folder: str) -> DataFrame:
     return _school_levels(register_table(spark, folder))
 
 
-def silver_from_register(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_silver(register_table(spark, folder))
+def silver_from_register(spark: SparkSession, folder: str, silver_path: str | None = None) -> DataFrame:
+    """Silver of the landed register, written as Parquet (replacing earlier output) and read back."""
+    from .plans.silver import write_silver
+    from .runtime import output_path
+    silver_path = silver_path or output_path(spark, "silver_from_register", folder)
+    report = write_silver(register_table(spark, folder), silver_path)
+    _log.info("silver: read %d, kept %d, dropped %d", report.rows_read, report.rows_kept, report.rows_dropped)
+    return read_parquet(spark, silver_path, "silver table")
+
+
+def secondary_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Pupils of every secondary school if all primary pupils moved to their nearest one."""
+    return rep.secondary_load(reg.latest_record_per_school(register_table(spark, folder)))
 
 
 # ---- register reports ------------------------------------------------------
@@ -381,7 +395,7 @@ def distance_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
 def scan_gold(spark: SparkSession, folder: str, gold_path: str | None = None) -> DataFrame:
     """Write gold as Parquet and load it back for serving."""
     from .runtime import output_path
-    gold_path = gold_path or output_path(spark, "gold")
+    gold_path = gold_path or output_path(spark, "served_gold", folder)
     write_parquet(gold(spark, folder), gold_path)
     return load_gold(spark, gold_path)
 
@@ -396,7 +410,7 @@ def write_gold_csv(spark: SparkSession, folder: str, csv_path: str | None = None
     """Write gold as headed CSV (replacing the folder) and read it back."""
     from .runtime import output_path
     from .sources.gold_csv import read_gold_csv, write_gold_csv as _write
-    csv_path = csv_path or output_path(spark, "gold_csv")
+    csv_path = csv_path or output_path(spark, "gold_csv", folder)
     _write(gold(spark, folder), csv_path)
     return read_gold_csv(spark, csv_path)
 
@@ -405,7 +419,7 @@ def write_gold_partitioned(spark: SparkSession, folder: str, out_path: str | Non
     """Write gold as Parquet partitioned by state and read the whole output back."""
     from .runtime import output_path
     from .sources.gold_csv import read_gold_by_state, write_gold_by_state
-    out_path = out_path or output_path(spark, "gold_by_state")
+    out_path = out_path or output_path(spark, "gold_by_state", folder)
     write_gold_by_state(gold(spark, folder), out_path)
     return read_gold_by_state(spark, out_path)
 
@@ -434,7 +448,7 @@ def validate_csv_files(spark: SparkSession, csv_folder: str) -> DataFrame:
     """
     from .sources.csv_files import validate_csv_folder
     checked = validate_csv_folder(spark, csv_folder)
-    for row in checked.filter(~F.col("ok")).limit(20).collect():
+    for row in checked.filter(~F.col("ok")).toLocalIterator():
         _log.warning("CSV file %s fails validation: missing %s, %d short and %d long records",
                      row["file_name"], row["missing"], row["short"], row["long"])
     return checked
@@ -444,7 +458,7 @@ def build_silver(spark: SparkSession, csv_folder: str, silver_path: str | None =
     """CSV submissions to the typed silver table (written, replacing earlier output), read back."""
     from .plans.silver import build_silver_from_csv
     from .runtime import output_path
-    silver_path = silver_path or output_path(spark, "silver")
+    silver_path = silver_path or output_path(spark, "silver", csv_folder)
     report = build_silver_from_csv(spark, csv_folder, silver_path)
     _log.info("silver: read %d, kept %d, dropped %d", report.rows_read, report.rows_kept,
               report.rows_dropped)
@@ -456,7 +470,7 @@ def build_gold_from_csv(spark: SparkSession, csv_folder: str, gold_path: str | N
     from .config import REGISTER_COLUMNS
     from .runtime import output_path
     from .sources.csv_files import read_csv_by_header
-    gold_path = gold_path or output_path(spark, "gold_from_csv")
+    gold_path = gold_path or output_path(spark, "gold_from_csv", csv_folder)
     report: list[GoldReport] = []
     rows = read_csv_by_header(spark, csv_folder, REGISTER_COLUMNS)
     write_parquet(project_gold(build_gold_detail(rows, DEFAULT_RULES, report)), gold_path)
@@ -470,8 +484,8 @@ def build_gold_from_silver(spark: SparkSession, csv_folder: str, silver_path: st
     """CSV submissions to silver (written), silver read back and turned into gold (written)."""
     from .plans.silver import gold_via_silver
     from .runtime import output_path
-    silver_path = silver_path or output_path(spark, "silver")
-    gold_path = gold_path or output_path(spark, "gold_from_silver")
+    silver_path = silver_path or output_path(spark, "silver", csv_folder)
+    gold_path = gold_path or output_path(spark, "gold_from_silver", csv_folder)
     gold_df, silver_report, gold_report = gold_via_silver(spark, csv_folder, silver_path)
     write_parquet(gold_df, gold_path)
     _log.info("silver kept %d of %d rows; gold kept %d", silver_report.rows_kept,

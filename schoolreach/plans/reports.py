@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.cleaning import clean_schools
 from .dashboard import top_per_group
+from .gold import build_gold_detail
 
 
 def desert_schools(gold: DataFrame) -> DataFrame:
@@ -138,3 +140,22 @@ def secondary_catchment(nearest: DataFrame, targets: DataFrame) -> DataFrame:
         F.coalesce(F.col("primaries"), F.lit(0)).cast("bigint").alias("primaries"),
         "avg_distance_km",
     )
+
+
+def secondary_load(current: DataFrame) -> DataFrame:
+    """Per secondary school: its own pupils and those of the primary schools nearest to it.
+
+    ``current`` has one register row per school. Pupils are summed per target
+    before the join, so a school that many others have as nearest is one row.
+    """
+    moved = build_gold_detail(current).groupBy(F.col("nearest_id").alias("school_id")).agg(
+        F.count(F.lit(1)).alias("primaries"), F.sum("total_students").alias("moved_students")
+    )
+    own = clean_schools(current).filter(F.col("is_high_school") == 1).select(
+        "school_id", F.coalesce(F.col("total_students"), F.lit(0.0)).cast("double").alias("own_students")
+    )
+    moving = F.coalesce(F.col("moved_students"), F.lit(0.0)).cast("double")
+    return own.join(moved, "school_id", "left").select(
+        "school_id", F.coalesce(F.col("primaries"), F.lit(0)).cast("bigint").alias("primaries"), "own_students",
+        moving.alias("moved_students"), (F.col("own_students") + moving).alias("students_after"),
+    )

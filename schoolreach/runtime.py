@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,12 +43,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs: the session's checkpoint folder, else
-    its warehouse folder. Both are cluster-wide locations on a real cluster."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return base.rstrip("/") + "/schoolreach"
+    """Folder of all default outputs: the session's warehouse, which outlives the session."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/schoolreach"
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """Location of the named output under ``output_root``."""
-    return f"{output_root(spark)}/{name}"
+def output_path(spark: SparkSession, name: str, source: str) -> str:
+    """Default location of the output ``name`` made from the input ``source``: a folder of its own for each input."""
+    return f"{output_root(spark)}/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

@@ -90,7 +90,7 @@ def _file_headers(records: DataFrame) -> DataFrame:
     The header is the file's first record, found by one grouped aggregate
     with map-side partial results (``min_by``), so no self-join is needed.
     """
-    names = F.filter(F.transform("_h", lambda f: F.trim(f)), lambda f: f.isNotNull())
+    names = F.transform("_h", lambda f: F.coalesce(F.trim(f), F.lit("")))
     return (
         records.groupBy("_file")
         .agg(F.min("_pos").alias("_head_pos"), F.min_by("_fields", "_pos").alias("_h"))
@@ -167,6 +167,7 @@ def header_names(spark: SparkSession, folder: str) -> list[str]:
     headers = _file_headers(_raw_records(spark, folder))
     seen = (
         headers.select("_file", F.posexplode("_header").alias("i", "name"))
+        .filter("name != ''")
         .groupBy("name").agg(F.min("i").alias("i"))
         .orderBy("i", "name").collect()
     )
@@ -270,7 +271,7 @@ def validate_csv_folder(spark: SparkSession, folder: str,
             ).alias("n"),
         )
     )
-    names = F.filter(F.transform("_h", lambda f: F.trim(f)), lambda f: f.isNotNull())
+    names = F.transform("_h", lambda f: F.coalesce(F.trim(f), F.lit("")))
     heads = records.groupBy("_file").agg(
         F.min_by("_fields", "_pos").alias("_h"), F.min_by("n", "_pos").alias("columns"),
     ).select("_file", "columns", names.alias("names"))
