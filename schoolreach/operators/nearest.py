@@ -1,8 +1,9 @@
 """Exact nearest-neighbour joins between two point sets, written as equi-joins.
 
 A distance condition in a join makes Spark fall back to a nested-loop join,
-which is quadratic. Instead the search is split into rounds of equi-joins on
-grid cells, and each result is accepted only when it is provably exact:
+which is quadratic. Here both sides meet on grid cells whose size follows the
+local density of the targets, and a result is accepted only when it is
+provably exact:
 
 1. Both sides are reduced to distinct coordinates, so piles of identical
    points cost one search. Each coordinate becomes a position in a Euclidean
@@ -10,21 +11,20 @@ grid cells, and each result is accepted only when it is provably exact:
    (chord length grows with arc length, so the ordering is the same and
    neither the poles nor the antimeridian need a special case), or the plain
    (latitude, longitude) plane for the planar metric.
-2. Grid rounds at growing radii r. Cells have edge 2r; a point sits in its own
-   cell and a target is copied to every cell its ±r box touches (at most 8).
-   A target within r of a point is therefore always a candidate of that point,
-   so a point whose k-th best candidate lies within r is exact and done.
-3. The points still open after the last round (remote ones, e.g. swapped
-   coordinates) are resolved by pruning nested target cells from coarse to
-   fine (Roussopoulos, Kelley and Vincent, SIGMOD 1995, as joins): every
-   level keeps, per point, only the cells whose bounding box is no farther
-   than the k-th nearest sample target seen so far, then joins to their
-   children. The coarsest level has at most 8 (sphere) or 4 (plane) cells, so
-   the start is bounded by geometry, not by the data.
-
-Ties at equal distance go to the smaller target id. Every round is
-materialized, so the loop's lineage stays short and a lost executor only
-recomputes the current round.
+2. A cell is split in half along every axis while some quarter-width part of
+   it or its surroundings holds more than ``CROWD`` targets. What is left are
+   leaf cells: large in empty country, small in a city, each with a bounded
+   number of targets within half an edge of it, however dense the data are.
+   A point reads the targets of its own leaf; if its k-th best one is nearer
+   than everything the leaf leaves out, the point is done.
+3. The few points still open (next to a dense place, or remote) are resolved
+   by pruning nested target cells from coarse to fine (Roussopoulos, Kelley
+   and Vincent, SIGMOD 1995, as joins): every level keeps, per point, only the
+   cells whose bounding box may hold one of the k nearest targets.
+
+Ties at equal distance go to the smaller target id. Each step is
+materialized, so lineage stays short and a lost executor only recomputes the
+current step. No join is told how to run: Spark picks by measured size.
 """
 
 from __future__ import annotations
@@ -41,36 +41,29 @@ from ..runtime import materialize, materialize_counted
 # Internal column names, prefixed so they never clash with caller columns.
 _PLAT, _PLON = "_p_lat", "_p_lon"
 _TLAT, _TLON, _TID = "_t_lat", "_t_lon", "_t_id"
-_AXES = ("x", "y", "z")
 
-# Open points of a grid round that may be broadcast to the targets instead of
-# shuffling both sides (counted before each round, so the bound is checked).
-BROADCAST_POINT_LIMIT = 200_000
+# Targets that a quarter-volume part of a leaf may hold before the leaf is split.
+CROWD = 8
 
+# Splits of the widest cell; the last one is some ten metres wide.
+MAX_SPLITS = 15
 
-@dataclass(frozen=True)
-class SearchPlan:
-    """Radii of the grid rounds and cell edges of the pruning levels.
-
-    ``radii`` and ``finest_edge`` are in the search space's units: kilometres
-    of chord for the sphere, degrees for the plane.
-    """
-
-    radii: tuple[float, ...]
-    finest_edge: float
-    level_factor: int = 4
-
-
-SPHERE_PLAN = SearchPlan(radii=(1.0, 4.0, 16.0, 64.0), finest_edge=16.0, level_factor=8)
-PLANE_PLAN = SearchPlan(radii=(0.01, 0.04, 0.16, 0.64), finest_edge=0.16, level_factor=8)
+# Edge ratio of consecutive pruning levels.
+PRUNE_FACTOR = 8
 
 
+@dataclass(frozen=True)
 class _Metric:
-    """Maps coordinates into the search space and measures reported distance."""
+    """A search space: its axes, how coordinates map to it, the reported
+    distance, the edge of the widest leaf cell and the reach of ordinary
+    positions along an axis (positions beyond count as lying on that edge
+    when pruning cells are formed; their boxes stay true)."""
 
-    name = ""
+    axes: tuple[str, ...]
+    top_edge: float
+    span: float
 
-    def position(self, lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+    def position(self, lat: Column, lon: Column) -> tuple[Column, ...]:
         raise NotImplementedError
 
     def distance(self, lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -78,8 +71,6 @@ class _Metric:
 
 
 class _Sphere(_Metric):
-    name = "haversine"
-
     def position(self, lat, lon):
         return unit_xyz(lat, lon, EARTH_RADIUS_KM)
 
@@ -88,236 +79,193 @@ class _Sphere(_Metric):
 
 
 class _Plane(_Metric):
-    name = "planar"
-
     def position(self, lat, lon):
-        return lat.cast("double"), lon.cast("double"), F.lit(0.0)
+        return lat, lon
 
     def distance(self, lat1, lon1, lat2, lon2):
         return planar_distance(lat1, lon1, lat2, lon2)
 
 
-_METRICS = {"haversine": _Sphere(), "planar": _Plane()}
+_METRICS = {
+    "haversine": _Sphere(axes=("x", "y", "z"), top_edge=256.0, span=EARTH_RADIUS_KM),
+    "planar": _Plane(axes=("x", "y"), top_edge=2.56, span=360.0),
+}
 
 
-def _with_position(df: DataFrame, metric: _Metric, lat: str, lon: str, prefix: str) -> DataFrame:
-    x, y, z = metric.position(F.col(lat), F.col(lon))
-    return df.withColumns({f"{prefix}x": x, f"{prefix}y": y, f"{prefix}z": z})
+def _cells(axes: tuple[str, ...]) -> list[str]:
+    return [f"c{a}" for a in axes]
 
 
-def _chord(p: str, t: str) -> Column:
-    """Euclidean distance between the positions under prefixes ``p`` and ``t``."""
-    return F.sqrt(sum((F.col(f"{p}{a}") - F.col(f"{t}{a}")) ** 2 for a in _AXES))
+def _edge(metric: _Metric) -> Column:
+    """Cell edge at the row's ``level``."""
+    return F.lit(metric.top_edge) / F.pow(F.lit(2.0), F.col("level"))
 
 
-def _cell(prefix: str, axis: str, edge: float, shift: float = 0.0) -> Column:
-    return F.floor((F.col(f"{prefix}{axis}") + F.lit(shift)) / F.lit(edge))
+def _at_levels(df: DataFrame, levels: int) -> DataFrame:
+    return df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
 
 
-def _target_cells(targets: DataFrame, r: float) -> DataFrame:
-    """Copy each target to the cells of edge 2r that its ±r box touches."""
-    edge = 2.0 * r
-    out = targets
-    for a in _AXES:
-        lo, hi = _cell("t_", a, edge, -r), _cell("t_", a, edge, r)
-        out = out.withColumn(f"c{a}", F.explode(F.array_distinct(F.array(lo, hi))))
-    return out
+def _spread(df: DataFrame, metric: _Metric, low, high) -> DataFrame:
+    """One row per cell between the indices ``low(axis)`` and ``high(axis)`` on every axis."""
+    for a in metric.axes:
+        df = df.withColumn(f"c{a}", F.explode(F.sequence(low(a), high(a))))
+    return df
 
 
-def _candidate(metric: _Metric, keep: Column) -> Column:
-    """One candidate target as a struct ordered by (distance, target id), or
-    NULL where ``keep`` fails. The great-circle distance is only evaluated
-    for kept rows."""
-    return F.when(
-        keep,
-        F.struct(
-            metric.distance(F.col(_PLAT), F.col(_PLON), F.col(_TLAT), F.col(_TLON)).alias("distance"),
-            F.col(_TID).alias("tid"), F.col(_TLAT).alias("tlat"), F.col(_TLON).alias("tlon"),
-            F.col("chord").alias("chord"),
-        ),
-    )
-
+def _crowded_cells(targets: DataFrame, metric: _Metric) -> DataFrame:
+    """Cells to split, as (level, cell): those where a half-edge part of the
+    cell or of the half-edge margin around it holds more than CROWD targets.
 
-def _best(pairs: DataFrame, point_cols: list[str], k: int, cand: Column) -> DataFrame:
-    """Reduce candidate pairs to one row per point with ``best``: its k best
-    candidates ``cand`` in (distance, target id) order.
-
-    A hash aggregate: all candidates of a point meet in the task that joined
-    them, so the map-side partial aggregate already leaves one row per point
-    and the shuffle after it moves no candidate lists. k = 1 keeps the
-    minimum struct; larger k sorts the point's candidate list and slices it.
+    A crowded cell's parent is crowded too, so the cells to split form a tree.
     """
-    if k == 1:
-        best = F.filter(F.array(F.min(cand)), lambda c: c.isNotNull())
-    else:
-        best = F.slice(F.array_sort(F.collect_list(cand)), 1, k)
-    return pairs.groupBy(*point_cols).agg(best.alias("best"))
+    half = _edge(metric) / F.lit(2.0)
+    parts = [F.floor(F.col(f"t_{a}") / half).alias(f"h{a}") for a in metric.axes]
+    crowded = (
+        _at_levels(targets, MAX_SPLITS).select("level", *parts)
+        .groupBy("level", *[f"h{a}" for a in metric.axes]).agg(F.count("*").alias("n"))
+        .filter(F.col("n") > CROWD)
+    )
+    # Part h lies in cell h // 2 and in the margin of one neighbour.
+    return _spread(
+        crowded, metric,
+        lambda a: F.floor((F.col(f"h{a}") - 1) / 2), lambda a: F.floor((F.col(f"h{a}") + 1) / 2),
+    ).select("level", *_cells(metric.axes)).distinct()
+
+
+def _in_leaves(rows: DataFrame, crowded: DataFrame, metric: _Metric) -> DataFrame:
+    """The rows, keyed by (level, cell), whose cell is a leaf: not split itself, but its parent is."""
+    key = ["level", *_cells(metric.axes)]
+    parents = crowded.select(
+        (F.col("level") + 1).alias("level"), *[F.col(f"c{a}").alias(f"q{a}") for a in metric.axes]
+    )
+    below = (
+        rows.filter(F.col("level") > 0)
+        .withColumns({f"q{a}": F.floor(F.col(f"c{a}") / 2) for a in metric.axes})
+        .join(parents, ["level", *[f"q{a}" for a in metric.axes]], "left_semi")
+        .select(*rows.columns)
+    )
+    return rows.filter(F.col("level") == 0).unionByName(below).join(crowded, key, "left_anti")
 
 
-def _grid_round(points: DataFrame, targets: DataFrame, r: float, k: int, metric: _Metric,
-                broadcast_points: bool = False) -> DataFrame:
-    """One grid round: every point with its k best candidates and whether
-    they are provably its k nearest targets.
+def _chord(t: Column, metric: _Metric) -> Column:
+    """Euclidean distance between the row's point and the target struct ``t``."""
+    return F.sqrt(sum((F.col(f"p_{a}") - t[a]) * (F.col(f"p_{a}") - t[a]) for a in metric.axes))
 
-    A point meets every target inside its cell widened by r on each side,
-    so every target within ``reach`` = r + (gap from the point to its
-    nearest cell face) is among its candidates. Candidates beyond ``reach``
-    cannot make the point exact, so they are nulled on the cheap chord test
-    before the great-circle distance is computed; a point is exact when it
-    keeps at least k candidates.
 
-    With ``broadcast_points`` (the caller has checked that few points are
-    left) the points are broadcast and the targets stream past them with no
-    shuffle; points that meet no target are added back with no candidates.
+def _leaf_search(points: DataFrame, targets: DataFrame, crowded: DataFrame, levels: int, k: int,
+                 metric: _Metric) -> DataFrame:
+    """Every point with ``best``, its k nearest targets, or NULL where its leaf cannot prove them.
+
+    A leaf's targets (those in it or within half an edge of it) travel as one
+    array, so a point stays one row: no candidate pairs are formed, sorted or
+    shuffled. Every target within ``reach`` = half an edge + the gap from the
+    point to its nearest cell face is in that array.
     """
-    edge = 2.0 * r
-    cells = {f"c{a}": _cell("p_", a, edge) for a in _AXES}
+    key, edge = ["level", *_cells(metric.axes)], _edge(metric)
+    copies = _spread(
+        _at_levels(targets, levels), metric,
+        lambda a: F.floor(F.col(f"t_{a}") / edge - 0.5), lambda a: F.floor(F.col(f"t_{a}") / edge + 0.5),
+    )
+    packed = F.struct(*[F.col(f"t_{a}").alias(a) for a in metric.axes], F.col(_TID).alias("tid"),
+                      F.col(_TLAT).alias("tlat"), F.col(_TLON).alias("tlon"))
+    leaves = _in_leaves(copies, crowded, metric).groupBy(*key).agg(F.collect_list(packed).alias("near"))
+    keyed = _at_levels(points, levels).withColumns({f"c{a}": F.floor(F.col(f"p_{a}") / edge) for a in metric.axes})
     gaps = [
-        F.least(F.col(f"p_{a}") - F.col(f"c{a}") * F.lit(edge),
-                (F.col(f"c{a}") + F.lit(1)) * F.lit(edge) - F.col(f"p_{a}"))
-        for a in _AXES
+        F.least(F.col(f"p_{a}") - F.col(f"c{a}") * edge, (F.col(f"c{a}") + 1) * edge - F.col(f"p_{a}"))
+        for a in metric.axes
     ]
-    point_cols = points.columns
-    keyed = points.withColumns(cells).withColumn(
-        "reach", F.lit(r) + F.greatest(F.least(*gaps), F.lit(0.0))
+    met = _in_leaves(keyed, crowded, metric).join(leaves, key, "left")
+    chords = F.transform("near", lambda t: _chord(t, metric))
+    kth = F.array_min(chords) if k == 1 else F.get(F.array_sort(chords), F.lit(k - 1))
+    # Rounding may order near-equal chords unlike distances: a slack keeps both.
+    rivals = F.filter("near", lambda t: _chord(t, metric) <= F.col("kth") + F.lit(1e-9))
+    ranked = F.array_sort(F.transform(rivals, lambda t: F.struct(
+        metric.distance(F.col(_PLAT), F.col(_PLON), t["tlat"], t["tlon"]).alias("distance"),
+        t["tid"].alias("tid"), t["tlat"].alias("tlat"), t["tlon"].alias("tlon"),
+    )))
+    reach = edge / 2 + F.greatest(F.least(*gaps), F.lit(0.0)) - F.lit(2e-9)
+    return (
+        met.withColumn("kth", kth).withColumn("reach", reach)
+        .select(*points.columns, F.when(F.col("kth") <= F.col("reach"), F.slice(ranked, 1, k)).alias("best"))
     )
-    if broadcast_points:
-        pairs = _target_cells(targets, r).join(F.broadcast(keyed), on=["cx", "cy", "cz"])
-    else:
-        pairs = keyed.join(_target_cells(targets, r), on=["cx", "cy", "cz"], how="left")
-    pairs = pairs.withColumn("chord", _chord("p_", "t_"))
-    keep = F.coalesce(F.col("chord") <= F.col("reach"), F.lit(False))
-    best = _best(pairs, point_cols, k, _candidate(metric, keep))
-    if broadcast_points:
-        found = F.coalesce(F.col("best"), F.filter(F.array(F.col("best")[0]), lambda c: c.isNotNull()))
-        best = points.join(F.broadcast(best), on=point_cols, how="left").withColumn("best", found)
-    return best.withColumn("exact", F.size("best") >= k)
-
-
-def _level_index(prefix: str, finest: float, level: int, factor: int) -> dict[str, Column]:
-    """Cell index at a pruning level, derived by integer division from the
-    finest level so the cells of consecutive levels nest exactly."""
-    div = factor ** level
-    return {a: F.floor(_cell(prefix, a, finest) / F.lit(div)).cast("long") for a in _AXES}
-
-
-def _cell_summaries(targets: DataFrame, finest: float, levels: int, factor: int, k: int) -> list[DataFrame]:
-    """Per level: occupied cells with their parent, bounding box and up to k sample targets."""
-    out = []
-    for level in range(levels):
-        idx = _level_index("t_", finest, level, factor)
-        parent = _level_index("t_", finest, level + 1, factor)
-        keyed = targets.withColumns({f"c{a}": idx[a] for a in _AXES}).withColumns(
-            {f"q{a}": parent[a] for a in _AXES}
-        )
-        w = Window.partitionBy("cx", "cy", "cz").orderBy(_TID)
-        samples = (
-            keyed.withColumn("s", F.row_number().over(w)).filter(F.col("s") <= k)
-            .groupBy("cx", "cy", "cz")
-            .agg(F.collect_list(F.struct(*[F.col(f"t_{a}").alias(a) for a in _AXES])).alias("samples"))
-        )
-        boxes = keyed.groupBy("cx", "cy", "cz", "qx", "qy", "qz").agg(
-            *[F.min(f"t_{a}").alias(f"lo_{a}") for a in _AXES],
-            *[F.max(f"t_{a}").alias(f"hi_{a}") for a in _AXES],
-        )
-        out.append(boxes.join(samples, on=["cx", "cy", "cz"]))
-    return out
 
 
-def _box_gap(prefix: str) -> Column:
-    """Distance from a point to a bounding box (0 inside it)."""
-    parts = []
-    for a in _AXES:
-        v, lo, hi = F.col(f"{prefix}{a}"), F.col(f"lo_{a}"), F.col(f"hi_{a}")
-        gap = F.greatest(lo - v, v - hi, F.lit(0.0))
-        parts.append(gap * gap)
-    return F.sqrt(sum(parts))
+def _pruning_cells(metric: _Metric, finest: float, level: int) -> list[Column]:
+    """Cell of a target at a pruning level, by integer division from the finest one, so levels nest."""
+    inside = [F.greatest(F.least(F.col(f"t_{a}"), F.lit(metric.span)), F.lit(-metric.span)) for a in metric.axes]
+    return [F.floor(F.floor(v / F.lit(finest)) / F.lit(PRUNE_FACTOR ** level)) for v in inside]
 
 
-def _prune(cands: DataFrame, k: int) -> DataFrame:
-    """Drop candidate cells farther than the point's k-th nearest sample target.
+def _prune(cands: DataFrame, k: int, metric: _Metric) -> DataFrame:
+    """Drop a point's candidate cells that cannot hold any of its k nearest targets.
 
-    The bound is computed once per point: a windowed minimum for k = 1, and
-    for larger k an aggregate of the sample distances joined back on the
-    point. Both are bounded by the number of candidate cells of one point.
+    The nearest cells that together hold k targets, by their boxes' farthest
+    corners, bound the k-th distance; a box wholly beyond that bound goes.
     """
-    dists = F.transform(
-        "samples",
-        lambda s: F.sqrt(sum((s[a] - F.col(f"p_{a}")) ** 2 for a in _AXES)),
+    def length(parts):
+        return F.sqrt(sum(p * p for p in parts))
+
+    near = length([F.greatest(F.col(f"lo_{a}") - F.col(f"p_{a}"), F.col(f"p_{a}") - F.col(f"hi_{a}"), F.lit(0.0))
+                   for a in metric.axes])
+    far = length([F.greatest(F.col(f"hi_{a}") - F.col(f"p_{a}"), F.col(f"p_{a}") - F.col(f"lo_{a}"))
+                  for a in metric.axes])
+    point = Window.partitionBy(_PLAT, _PLON)
+    held = F.sum("n").over(point.orderBy("far"))
+    bound = F.min(F.when(F.col("held") >= k, F.col("far"))).over(point)
+    return (
+        cands.withColumn("near", near).withColumn("far", far).withColumn("held", held).withColumn("bound", bound)
+        .filter(F.col("bound").isNull() | (F.col("near") <= F.col("bound") * F.lit(1 + 1e-12) + F.lit(1e-9)))
+        .drop("near", "far", "held", "bound")
     )
-    with_gap = cands.withColumn("gap", _box_gap("p_")).withColumn("near", F.array_sort(dists))
-    if k == 1:
-        w = Window.partitionBy(_PLAT, _PLON)
-        bounded = with_gap.withColumn("bound", F.min(F.array_min("near")).over(w))
-    else:
-        pools = with_gap.groupBy(_PLAT, _PLON).agg(
-            F.array_sort(F.flatten(F.collect_list("near"))).alias("pool")
-        ).select(_PLAT, _PLON, F.when(F.size("pool") >= k, F.element_at("pool", k)).alias("bound"))
-        bounded = with_gap.join(pools, on=[_PLAT, _PLON])
-    bound = F.col("bound")
-    slack = F.lit(1e-9) + bound * F.lit(1e-12)
-    return bounded.filter(bound.isNull() | (F.col("gap") <= bound + slack)).drop("near", "bound", "gap")
-
-
-def _hierarchical(points: DataFrame, targets: DataFrame, plan: SearchPlan, span: float,
-                  k: int, metric: _Metric) -> DataFrame:
-    """Exact k best targets for every point by coarse-to-fine cell pruning."""
-    factor = plan.level_factor
+
+
+def _pruned_search(points: DataFrame, targets: DataFrame, finest: float, k: int, metric: _Metric) -> DataFrame:
+    """The k nearest targets of every point by coarse-to-fine cell pruning, one row per rank."""
+    cells = _cells(metric.axes)
     levels = 1
-    while plan.finest_edge * factor ** (levels - 1) < 2.0 * span:
+    while finest * PRUNE_FACTOR ** (levels - 1) <= metric.span:
         levels += 1
-    summaries = _cell_summaries(targets, plan.finest_edge, levels, factor, k)
-    top = summaries[-1]
-    # The top edge is at least twice the extent of the data, so every index
-    # there is -1 or 0: each point visits the (at most eight) top cells.
-    corner = F.array(F.lit(-1).cast("long"), F.lit(0).cast("long"))
-    cands = (
-        points.withColumn("cx", F.explode(corner))
-        .withColumn("cy", F.explode(corner))
-        .withColumn("cz", F.explode(corner))
-        .join(top.drop("qx", "qy", "qz"), on=["cx", "cy", "cz"])
+    forms = F.array(*[
+        F.struct(F.lit(i).alias("level"), *[c.alias(n) for c, n in zip(_pruning_cells(metric, finest, i), cells)])
+        for i in range(levels)
+    ])
+    boxes = materialize(
+        targets.withColumn("form", F.explode(forms)).select("form.*", *[f"t_{a}" for a in metric.axes])
+        .groupBy("level", *cells).agg(
+            F.count("*").alias("n"), *[F.min(f"t_{a}").alias(f"lo_{a}") for a in metric.axes],
+            *[F.max(f"t_{a}").alias(f"hi_{a}") for a in metric.axes],
+        )
     )
-    cands = _prune(cands, k)
+    # The widest cells reach from the origin past the span: two on each axis.
+    cands = points
+    for c in cells:
+        cands = cands.withColumn(c, F.explode(F.array(F.lit(-1).cast("long"), F.lit(0).cast("long"))))
+    cands = _prune(cands.join(boxes.filter(F.col("level") == levels - 1).drop("level"), cells), k, metric)
+    parents = [f"q{a}" for a in metric.axes]
     for level in range(levels - 2, -1, -1):
-        children = summaries[level].withColumnsRenamed({"cx": "kx", "cy": "ky", "cz": "kz"})
-        cands = (
-            cands.select(*points.columns, F.col("cx").alias("qx"), F.col("cy").alias("qy"),
-                         F.col("cz").alias("qz"))
-            .join(children, on=["qx", "qy", "qz"])
-            .drop("qx", "qy", "qz")
-            .withColumnsRenamed({"kx": "cx", "ky": "cy", "kz": "cz"})
+        children = boxes.filter(F.col("level") == level).drop("level").withColumns(
+            {q: F.floor(F.col(c) / PRUNE_FACTOR) for q, c in zip(parents, cells)}
         )
-        cands = _prune(cands, k)
-    finest = _level_index("t_", plan.finest_edge, 0, factor)
-    keyed_targets = targets.withColumns({f"c{a}": finest[a] for a in _AXES})
-    pairs = (
-        cands.select(*points.columns, "cx", "cy", "cz")
-        .join(keyed_targets, on=["cx", "cy", "cz"])
-        .withColumn("chord", _chord("p_", "t_"))
+        above = cands.select(*points.columns, *[F.col(c).alias(q) for q, c in zip(parents, cells)])
+        cands = _prune(above.join(children, parents).drop(*parents), k, metric)
+    keyed = targets.withColumns(dict(zip(cells, _pruning_cells(metric, finest, 0))))
+    distance = metric.distance(F.col(_PLAT), F.col(_PLON), F.col(_TLAT), F.col(_TLON))
+    order = Window.partitionBy(_PLAT, _PLON).orderBy("distance", _TID, _TLAT, _TLON)
+    return (
+        cands.select(*points.columns, *cells).join(keyed, cells)
+        .select(_PLAT, _PLON, _TID, _TLAT, _TLON, distance.alias("distance"))
+        .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     )
-    return _best(pairs, points.columns, k, _candidate(metric, F.lit(True)))
-
-
-def _extent(points: DataFrame, targets: DataFrame) -> float:
-    """Largest absolute position component over both sides (one small aggregate)."""
-    def side(df: DataFrame, prefix: str) -> Column:
-        return F.max(F.greatest(*[F.abs(F.col(f"{prefix}{a}")) for a in _AXES]))
-
-    row = points.agg(side(points, "p_").alias("m")).collect()[0]
-    trow = targets.agg(side(targets, "t_").alias("m")).collect()[0]
-    return max(row["m"] or 0.0, trow["m"] or 0.0, 1.0)
 
 
 def k_nearest(points: DataFrame, targets: DataFrame, *, k: int = 1, metric: str = "haversine",
-              lat: str = "latitude", lon: str = "longitude", target_id: str = "school_id",
-              plan: SearchPlan | None = None) -> DataFrame:
+              lat: str = "latitude", lon: str = "longitude", target_id: str = "school_id") -> DataFrame:
     """The k nearest targets of every distinct point coordinate.
 
     ``points`` needs ``lat``/``lon``; ``targets`` needs ``target_id``, ``lat``
     and ``lon``. Rows with a missing coordinate take part on neither side.
     Targets are distinct (id, position) triples; several at one position are
-    separate targets. For k = 1 only the smallest id per position can win, so
-    the targets are reduced to that first.
+    separate targets, of which only the k smallest ids can win.
 
     Returns one row per (distinct point position, rank) with columns
     ``_p_lat, _p_lon, rank, _t_id, _t_lat, _t_lon, distance``. Raises
@@ -326,13 +274,15 @@ def k_nearest(points: DataFrame, targets: DataFrame, *, k: int = 1, metric: str
     if k < 1:
         raise ValueError("k must be at least 1")
     m = _METRICS[metric]
-    plan = plan or (SPHERE_PLAN if metric == "haversine" else PLANE_PLAN)
 
-    pts = (
+    def placed(df: DataFrame, lat_col: str, lon_col: str, prefix: str) -> DataFrame:
+        at = m.position(F.col(lat_col), F.col(lon_col))
+        return df.withColumns({f"{prefix}{a}": v for a, v in zip(m.axes, at)})
+
+    pts = placed(
         points.select(F.col(lat).cast("double").alias(_PLAT), F.col(lon).cast("double").alias(_PLON))
-        .dropna().distinct()
+        .dropna().distinct(), _PLAT, _PLON, "p_",
     )
-    pts = _with_position(pts, m, _PLAT, _PLON, "p_")
     tg = targets.select(
         F.col(target_id).alias(_TID), F.col(lat).cast("double").alias(_TLAT),
         F.col(lon).cast("double").alias(_TLON),
@@ -340,50 +290,42 @@ def k_nearest(points: DataFrame, targets: DataFrame, *, k: int = 1, metric: str
     if k == 1:
         tg = tg.groupBy(_TLAT, _TLON).agg(F.min(_TID).alias(_TID))
     else:
-        tg = tg.distinct()
-    tg, n_targets = materialize_counted(_with_position(tg, m, _TLAT, _TLON, "t_"))
+        place = Window.partitionBy(_TLAT, _TLON).orderBy(_TID)
+        tg = tg.distinct().withColumn("_n", F.row_number().over(place)).filter(F.col("_n") <= k).drop("_n")
+    tg, n_targets = materialize_counted(placed(tg, _TLAT, _TLON, "t_"))
     if not n_targets:
         raise ValueError("nearest-neighbour search needs at least one target")
 
-    found = []
-    open_pts, remaining = materialize_counted(pts)
-    for r in plan.radii:
-        if remaining == 0 and found:
-            break
-        obs = Observation(f"grid_round_{r}")
-        small = remaining <= BROADCAST_POINT_LIMIT
-        flagged = materialize(
-            _grid_round(open_pts, tg, r, k, m, small).observe(obs, F.count_if(~F.col("exact")).alias("open"))
-        )
-        remaining = obs.get["open"]
-        found.append(flagged.filter("exact").select(_PLAT, _PLON, "best"))
-        open_pts = flagged.filter(~F.col("exact")).select(*pts.columns)
-    if remaining:
-        open_pts = materialize(open_pts)
-    if remaining:
-        span = _extent(open_pts, tg)
-        found.append(materialize(_hierarchical(open_pts, tg, plan, span, k, m)).select(_PLAT, _PLON, "best"))
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    ranked = out.select(_PLAT, _PLON, F.posexplode("best").alias("rank", "c"))
-    return ranked.select(
-        _PLAT, _PLON, (F.col("rank") + 1).alias("rank"), F.col("c.tid").alias(_TID),
+    crowded = materialize(_crowded_cells(tg, m))
+    deepest = crowded.agg(F.max("level")).first()[0]
+    levels = 1 if deepest is None else deepest + 2
+    obs = Observation()
+    searched = materialize(
+        _leaf_search(pts, tg, crowded, levels, k, m).observe(obs, F.count_if(F.col("best").isNull()).alias("open"))
+    )
+    columns = [_PLAT, _PLON, "rank", _TID, _TLAT, _TLON, "distance"]
+    found = searched.select(_PLAT, _PLON, F.posexplode("best").alias("at", "c")).select(
+        _PLAT, _PLON, (F.col("at") + 1).alias("rank"), F.col("c.tid").alias(_TID),
         F.col("c.tlat").alias(_TLAT), F.col("c.tlon").alias(_TLON), F.col("c.distance").alias("distance"),
     )
+    if not obs.get["open"]:
+        return found
+    # No cell of this edge holds more than CROWD targets' positions.
+    finest = m.top_edge / 2 ** levels
+    rest = _pruned_search(searched.filter(F.col("best").isNull()).drop("best"), tg, finest, k, m)
+    return found.unionByName(materialize(rest.select(*columns)))
 
 
 def nearest_join(points: DataFrame, targets: DataFrame, *, lat: str = "latitude", lon: str = "longitude",
                  target_id: str = "school_id", metric: str = "haversine",
-                 id_out: str = "nearest_id", distance_out: str = "distance_km",
-                 plan: SearchPlan | None = None) -> DataFrame:
+                 id_out: str = "nearest_id", distance_out: str = "distance_km") -> DataFrame:
     """Every point row with its nearest target's id and distance.
 
     One output row per input row, repeats kept; a row with a missing
     coordinate gets NULLs. Raises ``ValueError`` when there are no targets.
     """
     best = k_nearest(points, targets, k=1, metric=metric, lat=lat, lon=lon,
-                     target_id=target_id, plan=plan)
+                     target_id=target_id)
     best = best.select(
         F.col(_PLAT), F.col(_PLON), F.col(_TID).alias(id_out), F.col("distance").alias(distance_out)
     )
@@ -392,8 +334,7 @@ def nearest_join(points: DataFrame, targets: DataFrame, *, lat: str = "latitude"
 
 
 def knn_join(points: DataFrame, targets: DataFrame, *, k: int = 3, lat: str = "latitude",
-             lon: str = "longitude", target_id: str = "school_id", metric: str = "haversine",
-             plan: SearchPlan | None = None) -> DataFrame:
+             lon: str = "longitude", target_id: str = "school_id", metric: str = "haversine") -> DataFrame:
     """Every point row paired with its k nearest targets, ranked from 1.
 
     Output: the point's columns plus ``rank``, ``target_id``,
@@ -401,7 +342,7 @@ def knn_join(points: DataFrame, targets: DataFrame, *, k: int = 3, lat: str = "l
     rows when there are fewer targets; none for a missing coordinate.
     """
     best = k_nearest(points, targets, k=k, metric=metric, lat=lat, lon=lon,
-                     target_id=target_id, plan=plan)
+                     target_id=target_id)
     best = best.select(
         _PLAT, _PLON, F.col("rank").cast("int").alias("rank"), F.col(_TID).alias("target_id"),
         F.col(_TLAT).alias("target_latitude"), F.col(_TLON).alias("target_longitude"), "distance",
