@@ -49,7 +49,7 @@ CROWD = 8
 MAX_SPLITS = 15
 
 # Edge ratio of consecutive pruning levels.
-PRUNE_FACTOR = 8
+PRUNE_FACTOR = 16
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,6 @@ from ..functions.scoring import fragility_score, is_desert, is_zombie, pupil_tea
 from ..operators.cleaning import clean_rows, tag_rejects
 from ..operators.nearest import nearest_join
 from ..runtime import materialize
-from ..sources.tables import write_parquet
 
 
 @dataclass
@@ -71,11 +70,6 @@ def scored_nearest(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return score(joined, rules)
 
 
-def gold_from_clean(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Gold rows from classified clean rows (see ``clean_rows``)."""
-    return project_gold(scored_nearest(clean, rules))
-
-
 def build_gold_detail(register: DataFrame, rules: Rules = DEFAULT_RULES,
                       report: list | None = None) -> DataFrame:
     """Materialized gold rows plus ``nearest_id``, from register rows (raw text).
@@ -108,11 +102,3 @@ def build_gold(register: DataFrame, rules: Rules = DEFAULT_RULES,
                report: list | None = None) -> DataFrame:
     """Gold table of primary schools from register rows (raw text columns)."""
     return project_gold(build_gold_detail(register, rules, report))
-
-
-def run_gold_job(register: DataFrame, gold_path: str, rules: Rules = DEFAULT_RULES) -> GoldReport:
-    """Build gold and replace the Parquet folder at ``gold_path``; return the counts."""
-    report: list[GoldReport] = []
-    gold = build_gold(register, rules, report)
-    write_parquet(gold, gold_path)
-    return report[0]

@@ -16,9 +16,8 @@ def latest_record_per_school(register: DataFrame) -> DataFrame:
     """One current row per school code: greatest ``loaded_at``, then greatest
     ``source_file``; remaining ties are interchangeable.
 
-    Exact repeats are removed first (map-side, before the shuffle). The pick
-    itself is a ``max_by`` over a (loaded_at, source_file, row) struct per
-    code, so a code with very many rows is reduced by partial aggregation
+    The pick is the greatest (loaded_at, source_file, other columns) struct
+    per code, so a code with very many rows is reduced by partial aggregation
     instead of being gathered into one window partition.
     """
     cols = register.columns
@@ -28,17 +27,12 @@ def latest_record_per_school(register: DataFrame) -> DataFrame:
     )
     return (
         register.groupBy(REGISTER_KEY)
-        .agg(F.max(F.struct(order.alias("k"), F.struct(*cols).alias("row"))).alias("best"))
-        .select("best.row.*")
+        .agg(F.max(order).alias("best"))
+        .select("best.*")
         .select(*cols)
     )
 
 
-def superseded_rows(register: DataFrame, latest: DataFrame) -> int:
-    """Rows of ``register`` that are not their code's current row (counted)."""
-    return register.count() - latest.count()
-
-
 def duplicate_code_report(register: DataFrame) -> DataFrame:
     """Codes submitted in more than one row: rows, distinct versions, first and
     last load time.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     With a checkpoint folder configured on the session the rows are written
-    there (reliable checkpoint), so a lost executor does not force the whole
-    upstream plan to rerun. Without one the rows are persisted to memory and
-    disk, and a lost block is recomputed from the (deterministic) lineage.
+    there as a Parquet table and read back, so a lost executor does not force
+    the upstream plan to rerun and later joins are planned by the table's real
+    size. Like checkpoints, the files stay until the folder is cleaned.
+    Without one the rows are persisted to memory and disk, and a lost block is
+    recomputed from the (deterministic) lineage.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
+    shared = checkpoint_dir(df.sparkSession)
+    if shared:
+        path = f"{shared.rstrip('/')}/table-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept

@@ -1,17 +1,16 @@
 """Reading raw register CSV submissions whose headers differ in column order.
 
 Spark's CSV reader maps fields to columns by position, taking one header for
-all files. Submissions name their columns in different orders, so the files
-are read headerless into a wide row of text fields and every file's own
-header record is used to pick each field by name:
-
-1. One scan of the folder with ``multiLine`` (quoted line breaks stay inside
-   their record). A multi-line CSV file is never split, so its records reach
-   one task in file order and ``monotonically_increasing_id`` numbers them in
-   that order; the smallest number of a file marks its header record.
-2. The header records (one row per file) are joined to the data records:
-   broadcast when the number of files is below a checked bound, a shuffle
-   join otherwise.
+all files. Submissions name their columns in different orders, so every file's
+own header is used to pick each field by name:
+
+1. One scan of the folder reduces the records to one row per file: its header
+   names and how many records have how many fields. A multi-line CSV file is
+   never split, so its records reach one task in file order and
+   ``monotonically_increasing_id`` numbers them in that order; the smallest
+   number of a file marks its header.
+2. The data scan lets the reader drop each file's header, is as wide as the
+   widest header, and joins the header names on the file's path.
 3. Each wanted column takes the field at its header position, NULL when the
    header lacks it or the record is short.
 """
@@ -22,79 +21,77 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ..config import CSV_NULL_TOKENS, REGISTER_COLUMNS
+from ..runtime import materialize
 
-# Widest record read; fields past it are ignored.
-MAX_FIELDS = 64
+# Quoted line breaks stay inside their record; all files under a folder count.
+_OPTIONS = {
+    "multiLine": True, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+    "recursiveFileLookup": True, "pathGlobFilter": "*.csv",
+}
 
-# Files whose header table may be broadcast to the record scan.
-BROADCAST_FILE_LIMIT = 200_000
-
-_WIDE = StructType([StructField(f"_c{i}", StringType()) for i in range(MAX_FIELDS)])
+# A quoted section of a record, and one field after its comma.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = f",({_QUOTED}|[^,]*)"
 
 
 class MissingColumnError(ValueError):
     """A CSV file's header lacks a required column."""
 
 
-def _csv_reader(reader):
-    """The CSV options every register read uses: headerless wide text rows,
-    quoted line breaks kept inside their record, all files under a folder."""
+def csv_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """The CSV files landing under ``folder`` as a stream of their records'
+    first fields with the file's path (see ``paths_of``)."""
     return (
-        reader.schema(_WIDE)
-        .option("header", False)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
+        spark.readStream.schema("_c0 STRING").options(**_OPTIONS)
+        .option("maxFilesPerTrigger", files_per_batch).csv(folder)
+        .select("_c0", F.col("_metadata.file_path").alias("_file"))
     )
 
 
-def with_positions(rows: DataFrame) -> DataFrame:
-    """Records of a (batch) CSV scan as file path, position and field array.
-
-    A multi-line CSV file is never split, so its records reach one task in
-    file order and the increasing id numbers them in that order.
-    """
-    return rows.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("_fields"),
-    )
+def paths_of(batch: DataFrame) -> list[str]:
+    """Paths of the files in one micro-batch of ``csv_stream`` (as many as the stream takes at a time)."""
+    plain = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
+    return [r[0] for r in batch.select(plain).distinct().collect()]
 
 
-def _raw_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of every CSV file under ``folder`` with file path and position."""
-    return with_positions(_csv_reader(spark.read).csv(folder))
+def _names(record: Column) -> Column:
+    """The trimmed column names of a header record."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1))
+    return F.transform(fields, lambda f: F.trim(
+        F.when(f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
+        .otherwise(f)))
 
 
-def csv_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The CSV files landing under ``folder`` as a stream of raw wide rows
-    with their file's metadata; ``with_positions`` turns a micro-batch of it
-    into records. A file is always read whole within one micro-batch."""
-    return (
-        _csv_reader(spark.readStream)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(folder)
-        .select("*", "_metadata")
-    )
+def field_count(record: Column) -> Column:
+    """Number of fields of one CSV record (quoted sections may hold commas,
+    doubled quotes and line breaks)."""
+    return F.size(F.split(F.regexp_replace(record, _QUOTED, ""), ",", -1))
 
 
-def _file_headers(records: DataFrame) -> DataFrame:
-    """One row per file: the path, the header record's position and names.
+def csv_headers(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """One row per file: ``_file``, ``_header`` (its names) and ``widths``, the
+    number of records (header included) for each number of fields.
 
-    The header is the file's first record, found by one grouped aggregate
-    with map-side partial results (``min_by``), so no self-join is needed.
+    The scan's schema has one column, so the reader hands over the raw text of
+    every record with more fields in the corrupt-record column.
     """
-    names = F.transform("_h", lambda f: F.coalesce(F.trim(f), F.lit("")))
-    return (
-        records.groupBy("_file")
-        .agg(F.min("_pos").alias("_head_pos"), F.min_by("_fields", "_pos").alias("_h"))
-        .select("_file", "_head_pos", names.alias("_header"))
+    records = (
+        spark.read.schema("_c0 STRING, _raw STRING").options(**_OPTIONS)
+        .option("columnNameOfCorruptRecord", "_raw").csv(folder)
+        .select(
+            F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"),
+            F.regexp_replace("_raw", r"[\r\n]+$", "").alias("_raw"), F.coalesce("_c0", F.lit("")).alias("_c0"),
+        )
+        .withColumn("n", F.coalesce(field_count(F.col("_raw")), F.lit(1)))
+    )
+    per_width = records.groupBy("_file", "n").agg(
+        F.count("*").alias("k"), F.min(F.struct("_pos", "_raw", "_c0")).alias("first")
+    )
+    return materialize(
+        per_width.groupBy("_file").agg(F.min("first").alias("h"), F.collect_list(F.struct("n", "k")).alias("widths"))
+        .select("_file", F.coalesce(_names(F.col("h._raw")), F.array(F.trim("h._c0"))).alias("_header"), "widths")
     )
 
 
@@ -121,59 +118,37 @@ def _checked_headers(headers: DataFrame, required: Sequence[str]) -> None:
         )
 
 
-def _with_headers(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data records (header records removed) joined to their file's header."""
-    n_files = headers.count()
-    side = F.broadcast(headers) if n_files <= BROADCAST_FILE_LIMIT else headers
-    return records.join(side, on="_file").filter(F.col("_pos") != F.col("_head_pos"))
-
-
-def read_csv_by_header(spark: SparkSession, folder: str, columns: Sequence[str],
-                       required: Sequence[str] = REGISTER_COLUMNS,
-                       keep_file: bool = False) -> DataFrame:
-    """Columns ``columns`` (all text) of every data record under ``folder``.
+def read_csv_by_header(spark: SparkSession, folder: str | list[str], columns: Sequence[str],
+                       required: Sequence[str] = REGISTER_COLUMNS, keep_file: bool = False,
+                       headers: DataFrame | None = None) -> DataFrame:
+    """Columns ``columns`` (all text) of every data record under ``folder`` (a folder or paths of files).
 
     Fields are taken by header name; a column a file's header lacks is NULL,
     as is a field a short record lacks, an empty field and a missing-value
     token. A header-only file adds no rows. A file whose header lacks one of
-    ``required`` stops the read with ``MissingColumnError``.
+    ``required`` stops the read with ``MissingColumnError``. ``headers`` may
+    hand over ``csv_headers`` of the same files.
     """
-    return records_by_header(_raw_records(spark, folder), columns, required, keep_file)
-
-
-def records_by_header(records: DataFrame, columns: Sequence[str],
-                      required: Sequence[str] = REGISTER_COLUMNS,
-                      keep_file: bool = False) -> DataFrame:
-    """``read_csv_by_header`` over records already scanned (see ``with_positions``)."""
-    headers = _file_headers(records)
+    headers = csv_headers(spark, folder) if headers is None else headers
     if required:
         _checked_headers(headers, required)
-    rows = _with_headers(records, headers)
+    width = headers.agg(F.max(F.size("_header"))).first()[0] or 1
+    fields = [f"_c{i}" for i in range(width)]
+    rows = (
+        spark.read.schema(", ".join(f"{c} STRING" for c in fields)).options(**_OPTIONS).option("header", True)
+        .csv(folder)
+        .select(F.col("_metadata.file_path").alias("_file"), F.array(*fields).alias("_fields"))
+        .join(headers.select("_file", "_header"), "_file")
+    )
     out = []
     for name in columns:
-        pos = F.array_position(F.col("_header"), name)
-        value = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
-        out.append(null_tokens(value).alias(name))
+        pos = F.array_position("_header", name)
+        out.append(null_tokens(F.when(pos > 0, F.element_at("_fields", pos.cast("int")))).alias(name))
     if keep_file:
         out.append(file_name_of(F.col("_file")).alias("file_name"))
     return rows.select(*out)
 
 
-def header_names(spark: SparkSession, folder: str) -> list[str]:
-    """All column names occurring in any header under ``folder``, first-seen order.
-
-    One small aggregate over the header records (one row per file).
-    """
-    headers = _file_headers(_raw_records(spark, folder))
-    seen = (
-        headers.select("_file", F.posexplode("_header").alias("i", "name"))
-        .filter("name != ''")
-        .groupBy("name").agg(F.min("i").alias("i"))
-        .orderBy("i", "name").collect()
-    )
-    return [r["name"] for r in seen]
-
-
 def _integer_text(c: Column) -> Column:
     return c.rlike(r"^\s*[+-]?[0-9]+\s*$")
 
@@ -218,80 +193,28 @@ def infer_types(df: DataFrame) -> DataFrame:
 
 
 def scan_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Every column of every header, by name, with types inferred from the values."""
-    names = header_names(spark, folder)
-    return infer_types(read_csv_by_header(spark, folder, names, required=()))
-
-
-# Field count of a raw record: commas outside quoted sections, plus one.
-def field_count(record: Column) -> Column:
-    """Number of fields of one CSV record (quoted sections may hold commas,
-    doubled quotes and line breaks)."""
-    unquoted = F.regexp_replace(record, r'"([^"]|"")*"', "")
-    return F.size(F.split(unquoted, ",", -1))
+    """Every column any header names, in header order, with types inferred from the values."""
+    headers = csv_headers(spark, folder)
+    seen = (
+        headers.select(F.posexplode("_header").alias("i", "name")).filter("name != ''")
+        .groupBy("name").agg(F.min("i").alias("i")).orderBy("i", "name").collect()
+    )
+    return infer_types(read_csv_by_header(spark, folder, [r["name"] for r in seen], required=(), headers=headers))
 
 
 def validate_csv_folder(spark: SparkSession, folder: str,
                         required: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
     """Per CSV file under ``folder``: header width, missing required names,
     data-record count, and counts of records with fewer or more fields than
-    the header.
-
-    The files are read as the gold job reads them (quoted line breaks stay in
-    their record). The reader's schema is wider than any record, so Spark
-    flags every record as malformed and hands over its raw text in the
-    corrupt-record column; its field count is taken from that text (a
-    record that fills the whole schema has no raw text and counts its
-    parsed fields). Counting thus reads parsed columns too, which the CSV source
-    requires of any query over its corrupt-record column. Records
-    are reduced to one row per (file, field count) by a map-side partial
-    aggregate before anything is joined, so one very large file never
-    funnels its records through a single join key.
-    """
-    schema = StructType(_WIDE.fields + [StructField("_raw", StringType())])
-    records = (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_raw")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .csv(folder)
-        .select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.monotonically_increasing_id().alias("_pos"),
-            F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("_fields"),
-            F.coalesce(
-                field_count(F.col("_raw")),
-                F.size(F.filter(F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]),
-                                lambda f: f.isNotNull())),
-            ).alias("n"),
-        )
-    )
-    names = F.transform("_h", lambda f: F.coalesce(F.trim(f), F.lit("")))
-    heads = records.groupBy("_file").agg(
-        F.min_by("_fields", "_pos").alias("_h"), F.min_by("n", "_pos").alias("columns"),
-    ).select("_file", "columns", names.alias("names"))
-    widths = records.groupBy("_file", "n").agg(F.count(F.lit(1)).alias("k"))
-    req = F.array(*[F.lit(c) for c in required])
-    counted = (
-        widths.join(heads, "_file")
-        .groupBy("_file", "columns", "names")
-        .agg(
-            (F.sum("k") - 1).alias("records"),
-            F.sum(F.when(F.col("n") < F.col("columns"), F.col("k")).otherwise(0)).alias("short"),
-            F.sum(F.when(F.col("n") > F.col("columns"), F.col("k")).otherwise(0)).alias("long"),
-        )
-    )
-    missing = F.filter(req, lambda c: ~F.array_contains(F.col("names"), c))
-    return counted.select(
-        file_name_of(F.col("_file")).alias("file_name"),
-        F.col("columns").cast("int").alias("columns"),
-        missing.alias("missing"),
-        F.col("records").cast("bigint").alias("records"),
-        F.col("short").cast("bigint").alias("short"),
-        F.col("long").cast("bigint").alias("long"),
+    the header."""
+    def total(keep) -> Column:
+        kept = F.filter("widths", keep)
+        return F.aggregate(kept, F.lit(0).cast("bigint"), lambda s, w: s + w["k"])
+
+    missing = F.filter(F.array(*[F.lit(c) for c in required]), lambda c: ~F.array_contains("_header", c))
+    return csv_headers(spark, folder).withColumn("columns", F.size("_header")).select(
+        file_name_of(F.col("_file")).alias("file_name"), "columns", missing.alias("missing"),
+        (total(lambda w: w["n"] > 0) - 1).alias("records"),
+        total(lambda w: w["n"] < F.col("columns")).alias("short"),
+        total(lambda w: w["n"] > F.col("columns")).alias("long"),
     ).withColumn("ok", (F.size("missing") == 0) & (F.col("short") == 0) & (F.col("long") == 0))

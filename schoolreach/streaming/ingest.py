@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans import requests as rq
 from ..plans.silver import SILVER_CSV_COLUMNS, report_of, silver_with_report
-from ..sources.csv_files import csv_stream, records_by_header, with_positions
+from ..sources.csv_files import csv_stream, paths_of, read_csv_by_header
 from ..sources.tables import write_parquet
 
 _log = logging.getLogger(__name__)
@@ -65,14 +65,10 @@ def _run(query: StreamingQuery) -> None:
 
 def silver_batch(batch: DataFrame, batch_id: int, silver_path: str) -> BatchReport:
     """Append one micro-batch of CSV files to silver; return its counts."""
-    records = with_positions(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = records_by_header(records, SILVER_CSV_COLUMNS)
-        silver, obs = silver_with_report(rows)
-        write_parquet(silver, batch_folder(silver_path, batch_id))
-        r = report_of(obs)
-    finally:
-        records.unpersist()
+    rows = read_csv_by_header(batch.sparkSession, paths_of(batch), SILVER_CSV_COLUMNS)
+    silver, obs = silver_with_report(rows)
+    write_parquet(silver, batch_folder(silver_path, batch_id))
+    r = report_of(obs)
     report = BatchReport(batch_id, r.rows_read, r.rows_kept, r.rows_dropped)
     _log.info("silver batch %d: read %d, kept %d, dropped %d", batch_id, report.rows_read,
               report.rows_kept, report.rows_dropped)
