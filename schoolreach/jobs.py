@@ -51,7 +51,7 @@ def register_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Materialized gold rows plus nearest_id for the register under ``folder``."""
+    """Materialized gold rows plus nearest_id and block_name for the register under ``folder``."""
     return _gold_entry(spark, folder)[0]
 
 
@@ -66,7 +66,7 @@ def _gold_entry(spark: SparkSession, folder: str) -> tuple[DataFrame, GoldReport
     if found is not None and found[0] == state:
         return found[1]
     report: list[GoldReport] = []
-    built = build_gold_detail(register, DEFAULT_RULES, report)
+    built = build_gold_detail(register, DEFAULT_RULES, report, extra=("block_name",))
     with _lock:
         _gold_cache[key] = state, (built, report[0])
     return built, report[0]
@@ -366,6 +366,10 @@ def district_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rep.district_summary(gold(spark, folder))
 
 
+def gold_by_block(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.gold_by_block(gold_detail(spark, folder))
+
+
 def risk_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rep.risk_rollup(gold(spark, folder))
 
@@ -424,6 +428,15 @@ def write_gold_partitioned(spark: SparkSession, folder: str, out_path: str | Non
     return read_gold_by_state(spark, out_path)
 
 
+def saved_view(spark: SparkSession, gold_path: str, view: dash.ViewSpec = dash.DEFAULT_VIEW) -> DataFrame:
+    """One dashboard view served from gold saved by ``write_gold_partitioned``.
+
+    A view of one state reads only that state's files.
+    """
+    from .sources.gold_csv import ALL_STATES, read_gold_by_state
+    state = ALL_STATES if view.state is None else view.state
+    return dash.filtered_view(read_gold_by_state(spark, gold_path, state), view)
+
 
 # ---- raw CSV submissions -----------------------------------------------------
 # These jobs take the folder the CSV submission files were landed in.

@@ -66,15 +66,6 @@ def tag_rejects(register: DataFrame, rules: Rules = DEFAULT_RULES, column: str =
     return register.withColumn(column, first_failed_rule(rule_conditions(rules=rules)))
 
 
-def school_rows(register: DataFrame) -> DataFrame:
-    """Rename the id and enrolment columns and parse the two counts."""
-    return (
-        register.withColumnsRenamed(RENAMES)
-        .withColumn("total_teachers", parse_count("total_teachers"))
-        .withColumn("total_students", parse_count("total_students"))
-    )
-
-
 def sanitize(register: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Name, count and outlier rules; coordinates, grade and category untouched.
 
@@ -101,11 +92,12 @@ def sanitize(register: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def clean_rows(tagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def clean_rows(tagged: DataFrame, rules: Rules = DEFAULT_RULES, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed school rows of a tagged register that pass every rule.
 
     Columns: school_id, names, category, parsed latitude/longitude/class_to,
-    counts as doubles and is_high_school (0 or 1).
+    counts as doubles, the register columns named in ``extra`` unchanged and
+    is_high_school (0 or 1).
     """
     return (
         tagged.filter(F.col("reject_rule").isNull())
@@ -118,6 +110,7 @@ def clean_rows(tagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             "school_category",
             parse_count(F.col("total_teachers").cast("string")).alias("total_teachers"),
             parse_count(F.col("class_students").cast("string")).alias("total_students"),
+            *extra,
         )
         .withColumn("is_high_school", is_high_school("class_to", "school_category", rules))
     )

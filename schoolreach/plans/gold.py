@@ -71,8 +71,9 @@ def scored_nearest(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def build_gold_detail(register: DataFrame, rules: Rules = DEFAULT_RULES,
-                      report: list | None = None) -> DataFrame:
-    """Materialized gold rows plus ``nearest_id``, from register rows (raw text).
+                      report: list | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Materialized gold rows plus ``nearest_id`` and the register columns
+    named in ``extra``, from register rows (raw text).
 
     Repeated rows are kept: one row per surviving primary row. If ``report``
     is a list, a ``GoldReport`` is appended to it.
@@ -83,9 +84,9 @@ def build_gold_detail(register: DataFrame, rules: Rules = DEFAULT_RULES,
         F.count(F.lit(1)).alias("read"),
         F.count_if(F.col("reject_rule").isNull()).alias("kept"),
     )
-    clean = materialize(clean_rows(tagged, rules))
+    clean = materialize(clean_rows(tagged, rules, extra))
     detail = materialize(
-        scored_nearest(clean, rules).select(*GOLD_COLUMNS, "nearest_id")
+        scored_nearest(clean, rules).select(*GOLD_COLUMNS, "nearest_id", *extra)
     )
     if report is not None:
         m = obs.get

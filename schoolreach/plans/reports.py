@@ -26,7 +26,16 @@ def desert_schools(gold: DataFrame) -> DataFrame:
 
 def district_summary(gold: DataFrame) -> DataFrame:
     """Per (state, district): counts of schools, deserts, zombies and means."""
-    return gold.groupBy("state_name", "district_name").agg(
+    return _area_summary(gold, "state_name", "district_name")
+
+
+def gold_by_block(gold: DataFrame) -> DataFrame:
+    """``district_summary`` one level down: per (state, district, block), for gold rows with their block_name."""
+    return _area_summary(gold, "state_name", "district_name", "block_name")
+
+
+def _area_summary(gold: DataFrame, *area: str) -> DataFrame:
+    return gold.groupBy(*area).agg(
         F.count(F.lit(1)).cast("bigint").alias("schools"),
         F.count_if(F.col("is_desert")).cast("bigint").alias("deserts"),
         F.count_if(F.col("is_zombie")).cast("bigint").alias("zombies"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import GOLD_COLUMNS
@@ -36,37 +36,45 @@ def write_gold_csv(gold: DataFrame, path: str) -> None:
 
 def read_gold_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a gold CSV folder with the gold column types."""
-    opts = dict(_CSV_OPTIONS, multiLine="true", emptyValue="")
-    return spark.read.schema(GOLD_SCHEMA).options(**opts).csv(path)
+    # The reader takes an empty text for a NULL unless it is given another value meanwhile.
+    empty = "\u0000"
+    rows = spark.read.schema(GOLD_SCHEMA).options(**dict(_CSV_OPTIONS, multiLine="true", emptyValue=empty)).csv(path)
+    return rows.select(*[
+        F.when(F.col(c) == empty, "").otherwise(F.col(c)).alias(c) if kind == "string" else c
+        for c, kind in rows.dtypes
+    ])
 
 
-# Partition folder column and the exact state text kept inside the files.
-# Folder names cannot tell NULL from an empty name, so the exact text
-# travels in the data and the folder only serves pruning.
-_STATE_TEXT = "state_text"
+# The partition column. Spark's own folder names cannot tell NULL from an
+# empty name, so a state's folder is its name after an underscore and NULL has
+# a folder without one; the exact name stays in the files.
+_FOLDER = "state_folder"
+
+# For ``read_gold_by_state``: every state (None is the state of rows without one).
+ALL_STATES = object()
+
+
+def _state_folder(state: Column) -> Column:
+    return F.coalesce(F.concat(F.lit("_"), state), F.lit("none"))
 
 
 def write_gold_by_state(gold: DataFrame, path: str) -> None:
     """Write gold as Parquet with one folder per state, replacing earlier output.
 
-    Rows are shuffled by state first so each state is written by few tasks
-    into few files, not one small file per task and state.
+    Rows are brought together by state, so a state fills few files; Spark
+    splits a state too large for one task over several.
     """
     (
-        gold.select(*GOLD_COLUMNS)
-        .withColumn(_STATE_TEXT, F.col("state_name"))
-        .repartition("state_name")
-        .write.mode("overwrite")
-        .partitionBy("state_name")
-        .parquet(path)
+        gold.select(*GOLD_COLUMNS).withColumn(_FOLDER, _state_folder(F.col("state_name")))
+        .hint("rebalance", _FOLDER)
+        .write.mode("overwrite").partitionBy(_FOLDER).parquet(path)
     )
 
 
-def read_gold_by_state(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
-    """Gold saved by ``write_gold_by_state``; one state's folder only when given."""
-    schema = GOLD_SCHEMA + f", {_STATE_TEXT} STRING"
+def read_gold_by_state(spark: SparkSession, path: str, state: str | None | object = ALL_STATES) -> DataFrame:
+    """Gold saved by ``write_gold_by_state``; only one state's folder when a state (or None) is given."""
     read_parquet(spark, path, "gold by state")  # fails with a clear error when absent
-    df = spark.read.schema(schema).parquet(path)
-    if state is not None:
-        df = df.filter((F.col("state_name") == F.lit(state)) & (F.col(_STATE_TEXT) == F.lit(state)))
-    return df.drop("state_name").withColumnRenamed(_STATE_TEXT, "state_name").select(*GOLD_COLUMNS)
+    df = spark.read.schema(f"{GOLD_SCHEMA}, {_FOLDER} STRING").parquet(path)
+    if state is not ALL_STATES:
+        df = df.filter(F.col(_FOLDER) == _state_folder(F.lit(state).cast("string")))
+    return df.select(*GOLD_COLUMNS)
