@@ -29,6 +29,7 @@ current step. No join is told how to run: Spark picks by measured size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -196,8 +197,8 @@ def _pruning_cells(metric: _Metric, finest: float, level: int) -> list[Column]:
     return [F.floor(F.floor(v / F.lit(finest)) / F.lit(PRUNE_FACTOR ** level)) for v in inside]
 
 
-def _prune(cands: DataFrame, k: int, metric: _Metric) -> DataFrame:
-    """Drop a point's candidate cells that cannot hold any of its k nearest targets.
+def _pruning(k: int, metric: _Metric) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops a point's candidate cells that cannot hold any of its k nearest targets.
 
     The nearest cells that together hold k targets, by their boxes' farthest
     corners, bound the k-th distance; a box wholly beyond that bound goes.
@@ -212,10 +213,10 @@ def _prune(cands: DataFrame, k: int, metric: _Metric) -> DataFrame:
     point = Window.partitionBy(_PLAT, _PLON)
     held = F.sum("n").over(point.orderBy("far"))
     bound = F.min(F.when(F.col("held") >= k, F.col("far"))).over(point)
-    return (
-        cands.withColumn("near", near).withColumn("far", far).withColumn("held", held).withColumn("bound", bound)
-        .filter(F.col("bound").isNull() | (F.col("near") <= F.col("bound") * F.lit(1 + 1e-12) + F.lit(1e-9)))
-        .drop("near", "far", "held", "bound")
+    within = F.col("bound").isNull() | (F.col("near") <= F.col("bound") * F.lit(1 + 1e-12) + F.lit(1e-9))
+    return lambda cands: (
+        cands.withColumns({"near": near, "far": far}).withColumn("held", held).withColumn("bound", bound)
+        .filter(within).drop("near", "far", "held", "bound")
     )
 
 
@@ -240,14 +241,15 @@ def _pruned_search(points: DataFrame, targets: DataFrame, finest: float, k: int,
     cands = points
     for c in cells:
         cands = cands.withColumn(c, F.explode(F.array(F.lit(-1).cast("long"), F.lit(0).cast("long"))))
-    cands = _prune(cands.join(boxes.filter(F.col("level") == levels - 1).drop("level"), cells), k, metric)
+    prune = _pruning(k, metric)
+    cands = prune(cands.join(boxes.filter(F.col("level") == levels - 1).drop("level"), cells))
     parents = [f"q{a}" for a in metric.axes]
     for level in range(levels - 2, -1, -1):
         children = boxes.filter(F.col("level") == level).drop("level").withColumns(
             {q: F.floor(F.col(c) / PRUNE_FACTOR) for q, c in zip(parents, cells)}
         )
         above = cands.select(*points.columns, *[F.col(c).alias(q) for q, c in zip(parents, cells)])
-        cands = _prune(above.join(children, parents).drop(*parents), k, metric)
+        cands = prune(above.join(children, parents).drop(*parents))
     keyed = targets.withColumns(dict(zip(cells, _pruning_cells(metric, finest, 0))))
     distance = metric.distance(F.col(_PLAT), F.col(_PLON), F.col(_TLAT), F.col(_TLON))
     order = Window.partitionBy(_PLAT, _PLON).orderBy("distance", _TID, _TLAT, _TLON)
