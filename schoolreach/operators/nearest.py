@@ -11,7 +11,7 @@ provably exact:
    (chord length grows with arc length, so the ordering is the same and
    neither the poles nor the antimeridian need a special case), or the plain
    (latitude, longitude) plane for the planar metric.
-2. A cell is split in half along every axis while some quarter-width part of
+2. A cell is split in half along every axis while some half-edge part of
    it or its surroundings holds more than ``CROWD`` targets. What is left are
    leaf cells: large in empty country, small in a city, each with a bounded
    number of targets within half an edge of it, however dense the data are.
@@ -43,7 +43,7 @@ from ..runtime import materialize, materialize_counted
 _PLAT, _PLON = "_p_lat", "_p_lon"
 _TLAT, _TLON, _TID = "_t_lat", "_t_lon", "_t_id"
 
-# Targets that a quarter-volume part of a leaf may hold before the leaf is split.
+# Targets that a half-edge part of a cell may hold before the cell is split.
 CROWD = 8
 
 # Splits of the widest cell; the last one is some ten metres wide.
