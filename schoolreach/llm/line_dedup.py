@@ -16,10 +16,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _numbered(documents: DataFrame, min_words: int) -> DataFrame:
-    """Lines with words: doc (id and text hash), at (number among them), line, length, hash and run.
+    """Lines with words: doc (id and text hash), at (number among them), line, two hashes, run and last.
 
     ``run`` is the number of lines that it takes from here on to reach
-    ``min_words`` words; null where the document ends before.
+    ``min_words`` words; null where the document ends before. ``last`` is the
+    greatest number of lines from here on that would miss ``min_words`` without
+    this one, or ``run`` if that is more.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(
@@ -43,8 +45,8 @@ def _numbered(documents: DataFrame, min_words: int) -> DataFrame:
         documents.select(F.struct("doc_id", F.xxhash64(text).alias("text")).alias("doc"), lines.alias("lines"))
         .select("doc", F.posexplode(F.transform("lines", lambda x, i: F.struct(
             x["line"].alias("line"), x["h"].alias("h"), x["g"].alias("g"),
-            F.when(x["words"] >= min_words, 1).otherwise(run(i)).alias("run")))).alias("at", "x"))
-        .select("doc", "at", "x.*").dropDuplicates(["doc", "at"])
+            run(i).alias("run"), F.coalesce(run(i + 1), F.size("lines") - i).alias("last")))).alias("at", "x"))
+        .select("doc", "at", "x.*").withColumn("last", F.greatest("run", "last")).dropDuplicates(["doc", "at"])
     )
 
 
@@ -62,25 +64,28 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     of neighbours at twice the distance; a suffix without company drops out, so a
     round holds only intervals of the suffix array whose common prefix is that
     long. Two overlapping names compare runs of any length. A run of
-    ``min_words`` words that starts earlier elsewhere is a later copy, and
-    overlapping ones add up to maximal runs.
+    ``min_words`` words that starts earlier elsewhere is a later copy. The
+    shortest such runs from each line on and up to each line are compared:
+    together they cover every line of each maximal run.
     """
     lines = stored(_numbered(documents, min_words), "lines")
-    level = stored(_first_places(lines, ["h", "g"]).select("doc", "at", "run", "first"), "suffixes")
+    level = stored(_first_places(lines, ["h", "g"]).select("doc", "at", "run", "last", "first"), "suffixes")
     later = F.struct("doc", "at") > F.col("first")
     copies = level.where((F.col("run") == 1) & later).select("doc", "at", "run")
     length = 1
     while True:
         ahead = level.select("doc", F.col("at").alias("_at"), F.col("first").alias("second"))
         # Runs of length + 1 to 2 * length lines: the names of their first and last ``length`` lines.
-        runs = level.where(F.col("run").between(length + 1, 2 * length)).withColumn("_at", F.col("at") + F.col("run") - length)
+        runs = level.where((F.col("run") <= 2 * length) & (F.col("last") > length)).withColumn("run", F.explode(F.sequence(
+            F.greatest("run", F.lit(length + 1)), F.least("last", F.lit(2 * length)))))
+        runs = runs.withColumn("_at", F.col("at") + F.col("run") - length)
         pairs = runs.withColumnRenamed("first", "begin").join(ahead, ["doc", "_at"])
         found = _first_places(pairs, ["run", "begin", "second"]).where(later).select("doc", "at", "run")
         copies = copies.union(found)
         if 2 * length >= min_words:
             break
         pairs = level.withColumn("_at", F.col("at") + length).withColumnRenamed("first", "begin").join(ahead, ["doc", "_at"])
-        level = stored(_first_places(pairs, ["begin", "second"]).select("doc", "at", "run", "first"), "suffixes")
+        level = stored(_first_places(pairs, ["begin", "second"]).select("doc", "at", "run", "last", "first"), "suffixes")
         length *= 2
     covered = copies.select("doc", F.explode(F.sequence("at", F.col("at") + F.col("run") - 1)).alias("at")).distinct()
     return covered.join(lines.select("doc", "at", "line"), ["doc", "at"]).select("doc", "line")

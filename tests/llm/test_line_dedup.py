@@ -15,13 +15,12 @@ def brute(documents, least=8):
         full = [i for i, line in enumerate(lines) if line.split()]
         gone = set()
         for a in range(len(full)):
-            for b in range(a + 1, min(len(full), a + least) + 1):
+            for b in range(a + 1, len(full) + 1):
                 if sum(len(lines[i].split()) for i in full[a:b]) >= least:
                     run = tuple(lines[i] for i in full[a:b])
                     if run in seen:
                         gone.update(full[a:b])
                     seen.add(run)
-                    break
         out[doc] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
     return out
 
@@ -44,6 +43,12 @@ def test_equals_brute_force(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == brute(documents)
 
 
+def test_short_lines_at_both_ends_of_a_run_go_too(spark):
+    run = "Dear all\nthis long line has more than eight words in it\nKind\nregards"
+    rows = spark.createDataFrame([(1, run), (2, run), (3, f"new\n{run}\nregards")], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in without_repeated_lines(rows).collect()} == {1: run, 2: "", 3: "new\nregards"}
+
+
 def test_nulls_repeated_rows_and_empty_tables(spark):
     line = "eight words are enough for a whole run here"
     rows = spark.createDataFrame([(2, None), (1, line), (1, line), (3, line), (3, "other")], "doc_id long, text string")
