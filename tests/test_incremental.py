@@ -51,3 +51,25 @@ def test_replay_with_restart_equals_rebuild(spark, scratch):
     for c in ("is_desert", "is_zombie", "fragility_score", "PTR", "total_students", "latitude"):
         assert (got[c] == want[c]).all(), c
     assert sum(r.removed for r in rest) >= 1
+
+
+def test_merged_months_with_other_rows_are_merged_again(spark, scratch):
+    schema = ", ".join(f"{c} STRING" for c in COLUMNS) + ", loaded_at TIMESTAMP"
+    rows = made_up_register()
+    store = GoldStore(spark, f"{scratch}/store-late")
+
+    def gold(table):
+        return sorted((r.school_id, r.latitude, r.total_students, round(r.distance_km, 6)) for r in table.collect())
+
+    def replay(rows):
+        register = spark.createDataFrame(rows, schema)
+        batches = [r.batch for r in replay_by_month(spark, register, store)]
+        assert gold(store.gold()) == gold(gold_latest(register))
+        return batches
+
+    early = [r for r in rows if r["loaded_at"].month < 3]
+    assert replay(early[5:]) == ["2025-01", "2025-02"]
+    assert replay(early) == ["2025-02"]
+    # The first rows are gone, and a new month came.
+    assert replay(rows[10:]) == ["2025-02", "2025-03"]
+    assert replay(rows[10:]) == []
