@@ -36,6 +36,9 @@ SIDE_NAMES = frozenset(
     "related recommended menu nav navbar navigation breadcrumb breadcrumbs footer header masthead newsletter subscribe "
     "signup login search widget pagination pager".split())
 NOT_SIDE = frozenset("with has no without".split())
+CONTENT_NAMES = frozenset("article content entry post story".split())
+# Elements that hold a whole article, the surest first: * marks those known by role, class or id.
+WHOLE = (re.compile(r"article\b"), re.compile(r"main\b"), re.compile(r".*\*$"))
 
 
 class Block(NamedTuple):
@@ -46,24 +49,47 @@ class Block(NamedTuple):
     linked: int
 
 
-def _is_side(tag: str, attributes: dict[str, str]) -> bool:
-    """True for menus, headers, footers, sidebars, notices, adverts, forms and reader comments."""
-    if tag in SIDE_TAGS or attributes.get("role", "").lower() in SIDE_ROLES:
+def _is_side(tag: str, attributes: dict[str, str], in_article: bool = False) -> bool:
+    """True for menus, headers, footers, sidebars, notices, adverts, forms and reader comments.
+
+    A header inside an article is its headline, not a side element.
+    """
+    own = {"header"} if in_article else set()
+    if tag in SIDE_TAGS - own or attributes.get("role", "").lower() in SIDE_ROLES:
         return True
     if tag in ("html", "body", "main", "article"):
         return False
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split():
         parts = [p for p in re.split(r"[^a-z]+", name) if p]
-        if parts and parts[0] not in NOT_SIDE and (parts[0] in SIDE_NAMES or parts[-1] in SIDE_NAMES):
+        if parts and parts[0] not in NOT_SIDE and {parts[0], parts[-1]} & SIDE_NAMES - own:
             return True
     return False
 
 
+def _is_content(attributes: dict[str, str]) -> bool:
+    """True for elements whose role, class or id says that they hold an article."""
+    if attributes.get("role", "").lower() in ("main", "article"):
+        return True
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()
+    return any(CONTENT_NAMES.intersection(re.findall(r"[a-z]+", name)[-1:]) for name in names.split())
+
+
+def whole_article(path: str) -> str:
+    """The outermost article at or around ``path``, or else the main element or content container there."""
+    parts = path.split("/")
+    for kind in WHOLE:
+        for i, part in enumerate(parts):
+            if kind.match(part):
+                return "/".join(parts[:i + 1])
+    return path
+
+
 def blocks(page: str, by_name: bool = True) -> tuple[list[Block], list[str]]:
     """Text blocks outside side elements, and the generalised path of each container.
 
     A path is the tags and classes of an element and all containers around it,
-    without digits (html and body without classes), so that pages of one template share it. ``by_name``: class
+    without digits (html and body without classes), so that pages of one template share it; * stands after
+    containers that are named as content. ``by_name``: class
     names and ids tell side elements too, not only tags and roles.
     """
     found: list[Block] = []
@@ -106,13 +132,14 @@ def blocks(page: str, by_name: bool = True) -> tuple[list[Block], list[str]]:
         if open_ and (open_[-1][0] == "p" or open_[-1][0] == tag and tag in SIBLINGS):
             close(len(open_) - 1)
         attributes = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(match[4])} if match[4] else {}
-        side = _is_side(tag, attributes if by_name else {})
+        above = next((paths[c] for _, c, _ in reversed(open_) if c is not None), "")
+        side = _is_side(tag, attributes if by_name else {}, "/article" in above or "*" in above)
         number = None
         if tag in CONTAINERS:
-            above = next((paths[c] for _, c, _ in reversed(open_) if c is not None), "")
             number = len(paths)
-            names = [] if tag in ("html", "body") else sorted(re.sub(r"\d+", "", attributes.get("class", "")).lower().split())
-            paths.append(f"{above}/{'.'.join([tag, *names])}")
+            names = [] if tag in ("html", "body") else sorted(re.sub(r"[\d/*]+", "", attributes.get("class", "")).lower().split())
+            mark = "*" if tag not in ("html", "body") and _is_content(attributes) else ""
+            paths.append(f"{above}/{'.'.join([tag, *names])}{mark}")
         open_.append((tag, number, side))
         sides += side
     if not sides:
@@ -122,14 +149,18 @@ def blocks(page: str, by_name: bool = True) -> tuple[list[Block], list[str]]:
 
 
 def best_container(found: list[Block], paths: list[str]) -> str | None:
-    """The path of the container with the most text outside links; containers further out count half each."""
+    """The path of the whole article around the container with the most text outside links.
+
+    Containers further out count half each. Headlines, intros and sections
+    beside that container belong to the article too.
+    """
     scores = [0.0] * len(paths)
     for block in found:
         weight = max(0.0, len(block.text) - 2.0 * block.linked)
         for number in reversed(block.containers):
             scores[number] += weight
             weight /= 2
-    return paths[max(range(len(paths)), key=lambda i: (scores[i], -i))] if any(scores) else None
+    return whole_article(paths[max(range(len(paths)), key=lambda i: (scores[i], -i))]) if any(scores) else None
 
 
 def main_text(page: str | None, path: str | None = None) -> str:

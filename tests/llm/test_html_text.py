@@ -16,6 +16,17 @@ def test_article_alone_remains():
     assert main_text(PAGE.replace("{n}", "7")) == TEXT.replace("{n}", "7")
 
 
+def test_all_parts_of_an_article_remain():
+    body = "The longest part of the article, with more text than all of its other parts have together."
+    parts = f'<div class="intro"><p>Intro.</p></div><div class="body"><p>{body}</p></div><section class="end">End.</section>'
+    text = f"Title Intro. {body} End."
+    for head in ("<h1>Title</h1>", '<header class="entry-header"><h1>Title</h1></header>'):
+        for start, end in (("<article>", "</article>"), ('<div class="post w-1/2" id="post-7">', "</div>"), ('<div id="main-content">', "</div>")):
+            page = f'<body><header>Site</header>{start}{head}{parts}<div class="related">More</div>{end}<div class="box">Box</div></body>'
+            assert main_text(page) == text
+    assert main_text(f"<body><main><h1>Title</h1>{parts}</main><div>Box</div></body>") == text
+
+
 def test_broken_pages():
     assert main_text(None) == main_text("") == main_text("<p") == ""
     assert main_text("just text, a < b") == "just text, a < b"
