@@ -109,6 +109,25 @@ def best_fit_plan(counts: dict[int, int], size: int) -> list[Run]:
     return runs
 
 
+class PieceNumbers:
+    """Numbers the pieces of each length that one task meets, from 0 on."""
+
+    SCHEMA = "_length int, _task long, _nth long"
+
+    def __init__(self, size: int):
+        self.task = TaskContext.get().partitionId()
+        self.met = np.zeros(size + 1, np.int64)
+
+    def __call__(self, lengths: np.ndarray) -> list[pa.Array]:
+        """The columns of ``SCHEMA`` for the next pieces. Length 0 stands for pieces that fit nowhere."""
+        order = np.argsort(lengths, kind="stable")
+        found, starts, counts = np.unique(lengths[order], return_index=True, return_counts=True)
+        nth = np.empty(len(order), np.int64)
+        nth[order] = np.arange(len(order)) - np.repeat(starts - self.met[found], counts)
+        self.met[found] += counts
+        return [pa.array(lengths.astype(np.int32)), pa.array(np.full(len(order), self.task, np.int64)), pa.array(nth)]
+
+
 def pack(pieces: DataFrame, size: int, length_col: str = "length") -> DataFrame:
     """``pieces`` with sequence_id and offset: their place in sequences of ``size`` tokens.
 
@@ -116,34 +135,29 @@ def pack(pieces: DataFrame, size: int, length_col: str = "length") -> DataFrame:
     columns already called sequence_id or offset are replaced. A piece whose
     length is null, below 1 or above ``size`` has no place: both columns are null.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    kept = pieces.columns
+    fits = F.coalesce(F.col(length_col).between(1, size), F.lit(False))
+    rows = pieces.withColumn("_fits", F.when(fits, F.col(length_col).cast("int")).otherwise(F.lit(0)))
+    schema = T.StructType([*rows.schema.fields[:-1], *T.DataType.fromDDL(PieceNumbers.SCHEMA)])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        met = np.zeros(size + 1, np.int64)
+        numbers = PieceNumbers(size)
         for batch in batches:
-            lengths = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
-            order = np.argsort(lengths, kind="stable")
-            found, starts, counts = np.unique(lengths[order], return_index=True, return_counts=True)
-            nth = np.empty(len(order), np.int64)
-            nth[order] = np.arange(len(order)) - np.repeat(starts - met[found], counts)
-            met[found] += counts
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(order), task, np.int64)), pa.array(nth)],
-                names=[*batch.schema.names, "_task", "_nth"])
+            *kept, lengths = batch.columns
+            yield pa.RecordBatch.from_arrays([*kept, *numbers(lengths.to_numpy(zero_copy_only=False))], names=schema.names)
+
+    return _placed(rows.mapInArrow(number, schema), size)
 
-    fits = F.coalesce(F.col(length_col).between(1, size), F.lit(False))
-    rows = pieces.withColumn("_length", F.when(fits, F.col(length_col).cast("int")).otherwise(F.lit(0)))
-    schema = T.StructType([*rows.schema, T.StructField("_task", T.LongType()), T.StructField("_nth", T.LongType())])
-    numbered = stored(rows.mapInArrow(number, schema), "pieces")
 
+def _placed(numbered: DataFrame, size: int) -> DataFrame:
+    """Pieces with the columns of ``PieceNumbers``, which their places in sequences replace."""
+    kept = [c for c in numbered.columns if c not in ("_length", "_task", "_nth", "sequence_id", "offset")]
+    numbered = stored(numbered.select(*[F.col(f"`{c}`") for c in kept], "_length", "_task", "_nth"), "pieces")
     by_task = numbered.where("_length > 0").groupBy("_length", "_task").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("_length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     bases = by_task.select("_length", "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     # One row for each length, so at most ``size`` rows reach the driver.
     counts = {r["_length"]: r["n"] for r in by_task.groupBy("_length").agg(F.sum("_n").alias("n")).collect()}
-    runs = pieces.sparkSession.createDataFrame(
+    runs = numbered.sparkSession.createDataFrame(
         best_fit_plan(counts, size), "_length int, _first long, _last long, _bin long, _per_bin long, _offset long")
     nth = F.col("_base") + F.col("_nth")
     at = F.col("_rank") - F.col("_first")
@@ -158,29 +172,23 @@ def pack(pieces: DataFrame, size: int, length_col: str = "length") -> DataFrame:
     )
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """Documents as token ids with ``end_id`` appended, those above ``size`` cut into pieces.
-
-    One row per piece: doc_id, piece, start (ids of the document before it),
-    length and ids (little-endian unsigned 32-bit). All pieces but the first hold
-    ``size`` ids. A null text is empty and gives one piece with the end id;
-    repeated rows give pieces each.
-    """
+def numbered_pieces(documents: DataFrame, tokenizer: str, size: int, end_id: int = END_ID) -> DataFrame:
+    """``token_pieces`` with the columns of ``PieceNumbers``, so that one Python worker for each core does both."""
     model, kind = read_tokenizer(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder(model, kind)
+        known, numbers = encoder(model, kind), PieceNumbers(size)
         for batch in batches:
             rows: list[tuple[int, int, int, bytes]] = []
             held = 0
 
             def made() -> pa.RecordBatch:
                 row, piece, start, ids = zip(*rows)
+                lengths = np.array([len(x) // 4 for x in ids], np.int64)
                 return pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    names=["doc_id", "piece", "start", "length", "ids"])
+                     pa.array(lengths), pa.array(ids, pa.binary()), *numbers(lengths)], names=schema.names)
 
             for i, own in enumerate(known.ids(strings(batch.column(1)))):
                 own += end
@@ -197,17 +205,29 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKE
         known.rest()
 
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    schema = T.StructType([rows.schema[0], *T.DataType.fromDDL("piece int, start long, length long, ids binary")])
+    schema = T.StructType([rows.schema[0], *T.DataType.fromDDL(
+        f"piece int, start long, length long, ids binary, {PieceNumbers.SCHEMA}")])
     return rows.mapInArrow(cut, schema)
 
 
+def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+    """Documents as token ids with ``end_id`` appended, those above ``size`` cut into pieces.
+
+    One row per piece: doc_id, piece, start (ids of the document before it),
+    length and ids (little-endian unsigned 32-bit). All pieces but the first hold
+    ``size`` ids. A null text is empty and gives one piece with the end id;
+    repeated rows give pieces each, null ids stay, and no rows give none.
+    """
+    return numbered_pieces(documents, tokenizer, size, end_id).select("doc_id", "piece", "start", "length", "ids")
+
+
 def pack_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The token pieces of ``documents``, ids included, with their places in sequences of ``size`` tokens."""
-    return pack(token_pieces(documents, tokenizer, size), size)
+    """The ``token_pieces`` of ``documents``, ids included, with their places in sequences of ``size`` tokens."""
+    return _placed(numbered_pieces(documents, tokenizer, size), size)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in training sequences of 1024 tokens, with a checksum of its ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = token_pieces(read_table(spark, folder, "documents"), path)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS)
+    pieces = numbered_pieces(read_table(spark, folder, "documents"), path, SEQUENCE_TOKENS)
+    return _placed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
