@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .store import row_key
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -124,6 +125,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold any benchmark window."""
-    hit = passage_hits(documents, benchmark).select(F.col("doc_id").alias("_hit")).distinct()
-    return documents.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit")), "left_anti")
+    """``documents`` without those that hold any benchmark window.
+
+    Rows are told apart by id and text, so neither null nor repeated ids drag clean
+    rows along. Null and empty texts stay; repeated rows stay or go together.
+    """
+    hit = passage_hits(documents.withColumn("doc_id", row_key()), benchmark).select(F.col("doc_id").alias("_hit")).distinct()
+    return documents.join(hit, row_key() == F.col("_hit"), "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ..sources.tables import read_table
 from .components import connected_components
-from .store import stored
+from .store import row_key, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -177,6 +177,17 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_of_each_group(documents: DataFrame) -> DataFrame:
-    """``documents`` without the near copies of a document with a smaller id."""
-    groups = near_duplicates(documents).where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return documents.join(groups, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """One row of ``documents`` for each group of near copies: the one with the least id.
+
+    Ties go to the least hash of the text, and a null id loses to any other. Null and
+    empty texts form a group like any other. Of rows equal in id and text, one stays.
+    """
+    groups = stored(near_duplicates(documents.withColumn("doc_id", row_key())), "groups")
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    firsts = documents.join(copies, row_key() == F.col("_copy"), "left_anti")
+    again = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_again")).count().where("count > 1").drop("count")
+    if again.isEmpty():
+        return firsts
+    # Only rows that are repeated whole have to be brought together.
+    one = firsts.join(again, row_key() == F.col("_again"), "left_semi").withColumn("_key", row_key())
+    return firsts.join(again, row_key() == F.col("_again"), "left_anti").union(one.dropDuplicates(["_key"]).drop("_key"))

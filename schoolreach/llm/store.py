@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,3 +39,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """Tells documents apart by id and text; null ids and texts have keys too. Keys go by id, null ids last."""
+    return F.struct(F.isnull(id_col).alias("no_id"), F.col(id_col).alias("id"),
+                    F.isnull(text_col).alias("no_text"), F.xxhash64(text_col).alias("text"))

@@ -67,3 +67,14 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in d.contamination(docs, bench).collect()] == [(1, 2, 0, [])]
     assert d.contamination(docs.limit(0), bench).count() == 0
+
+
+def test_only_rows_with_passages_go(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    rows = [(None, passage), (None, "clean"), (None, None), (1, f"x {passage}"), (1, "clean too"), (2, ""), (2, ""), (3, passage), (3, passage)]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, start int").repartition(3)
+    bench = spark.createDataFrame([(None, passage), (1, None)], "item_id long, text string")
+    kept = d.without_benchmark_passages(docs, bench)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [
+        (0, ""), (0, "clean"), (1, "clean too"), (2, ""), (2, "")]

@@ -92,4 +92,15 @@ def test_empty_table_and_repeated_rows(spark):
     found = sorted(simhash.near_duplicates(rows).select("doc_id", "component_id").collect(), key=repr)
     assert [tuple(r) for r in found] == [(1, 1), (1, 1), (None, None)]
     assert simhash.near_duplicates(rows.limit(0)).count() == 0
-    assert simhash.first_of_each_group(rows).count() == 3
+    assert simhash.first_of_each_group(rows).count() == 2
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Null and repeated ids, two texts under one id, and rows that are repeated whole."""
+    one, other, third = "a b c d e f g", "h i j k l m n o", "p q r s t u v w"
+    rows = [(5, one), (None, one), (7, one), (7, other), (7, other), (None, third), (None, third), (9, None), (8, ""), (None, None), (5, one)]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, component_id int").repartition(4)
+    kept = simhash.first_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, third), (5, one), (7, other), (8, "")]
+    assert simhash.first_of_each_group(docs.limit(0)).count() == 0
