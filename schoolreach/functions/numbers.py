@@ -31,7 +31,8 @@ def trimmed(c: Column | str) -> Column:
 def parse_number(c: Column | str) -> Column:
     """The double a text spells, or NULL when it spells no finite decimal."""
     text = trimmed(c)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def parse_count(c: Column | str, fill: float = 0.0) -> Column:

@@ -29,6 +29,7 @@ from .operators.cleaning import (
 )
 from .operators.nearest import k_nearest, knn_join as _knn_join
 from .plans import dashboard as dash
+from .plans import planning as plan
 from .plans import register as reg
 from .plans import reports as rep
 from .plans import requests as rq
@@ -37,7 +38,8 @@ from .sources.tables import read_parquet, read_table, write_parquet
 
 _log = logging.getLogger(__name__)
 _lock = threading.Lock()
-_gold_cache: dict[tuple[str, str], tuple[tuple, tuple[DataFrame, GoldReport]]] = {}
+_gold_cache: dict[tuple[str, str, bool], tuple[tuple, tuple[DataFrame, GoldReport]]] = {}
+_building: dict[tuple[str, str, bool], threading.Lock] = {}
 
 # Names the fixed-selection jobs use.
 SAMPLE_DISTRICT = "Riverside"
@@ -55,21 +57,31 @@ def gold_detail(spark: SparkSession, folder: str) -> DataFrame:
     return _gold_entry(spark, folder)[0]
 
 
-def _gold_entry(spark: SparkSession, folder: str) -> tuple[DataFrame, GoldReport]:
-    """Gold of the register as its files are now: new or changed files build it anew."""
+def _gold_entry(spark: SparkSession, folder: str, current: bool = False) -> tuple[DataFrame, GoldReport]:
+    """Gold of the register as its files are now: new or changed files build it anew.
+
+    ``current``: from the current row of each school code only. Callers that come while
+    it is built wait for it.
+    """
     register = register_table(spark, folder)
     files = register.agg(F.max("_metadata.file_modification_time"), F.count_distinct("_metadata.file_path"),
                          F.count("*")).first()
-    key, state = (spark.sparkContext.applicationId, folder), tuple(files)
+    key, state = (spark.sparkContext.applicationId, folder, current), tuple(files)
     with _lock:
+        building = _building.setdefault(key, threading.Lock())
+    with building:
         found = _gold_cache.get(key)
-    if found is not None and found[0] == state:
-        return found[1]
-    report: list[GoldReport] = []
-    built = build_gold_detail(register, DEFAULT_RULES, report, extra=("block_name",))
-    with _lock:
-        _gold_cache[key] = state, (built, report[0])
-    return built, report[0]
+        if found is None or found[0] != state:
+            report: list[GoldReport] = []
+            rows = reg.latest_record_per_school(register) if current else register
+            built = build_gold_detail(rows, DEFAULT_RULES, report, extra=("block_name",))
+            found = _gold_cache[key] = state, (built, report[0])
+    return found[1]
+
+
+def current_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold of the current row of each school code, so that school_id is unique."""
+    return project_gold(_gold_entry(spark, folder, current=True)[0])
 
 
 def gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,8 +155,10 @@ def nearest_join(spark: SparkSession, folder: str) -> DataFrame:
     return gold_detail(spark, folder).select("school_id", "latitude", "longitude", "nearest_id", "distance_km")
 
 
-def _levels(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    clean = clean_schools(register_table(spark, folder))
+def _levels(spark: SparkSession, folder: str, current: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Clean primary and secondary rows; ``current``: of the current row of each school code."""
+    register = register_table(spark, folder)
+    clean = clean_schools(reg.latest_record_per_school(register) if current else register)
     level = F.col("is_high_school")
     return clean.filter(level == 0), clean.filter(level == 1)
 
@@ -179,6 +193,28 @@ def secondary_catchment(spark: SparkSession, folder: str) -> DataFrame:
     return rep.secondary_catchment(gold_detail(spark, folder), secondary_targets(spark, folder))
 
 
+# ---- planning: what to build, upgrade and move ------------------------------
+
+def secondary_upgrade_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools to upgrade, most useful first, until no school is left in a desert."""
+    return plan.secondary_upgrade_plan(current_gold(spark, folder))
+
+
+def teacher_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """A spare teacher from the closest overstaffed school for every school without any."""
+    return plan.teacher_transfers(current_gold(spark, folder))
+
+
+def desert_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring desert schools joined into areas."""
+    return plan.desert_areas(current_gold(spark, folder))
+
+
+def schools_within_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Secondary schools within 5, 10 and 20 km of every primary school."""
+    return plan.schools_within_reach(*_levels(spark, folder, current=True))
+
+
 # ---- cleaning audits -------------------------------------------------------
 
 def sanitize(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,6 +272,12 @@ def latest_record_per_school(spark: SparkSession, folder: str) -> DataFrame:
     return reg.latest_record_per_school(register_table(spark, folder))
 
 
+def repair_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Register rows with shifted or swapped names and coordinates put right."""
+    from .plans.repair import repair_register as _repair
+    return _repair(register_table(spark, folder))
+
+
 def shifted_name_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return reg.shifted_name_candidates(register_table(spark, folder))
 
