@@ -480,6 +480,21 @@ def saved_view(spark: SparkSession, gold_path: str, view: dash.ViewSpec = dash.D
     return dash.filtered_view(read_gold_by_state(spark, gold_path, state), view)
 
 
+def state_view_from_saved_gold(spark: SparkSession, folder: str, saved_path: str | None = None,
+                               state: str = CHOSEN_STATE) -> DataFrame:
+    """The default view of one state, served from saved gold alone.
+
+    ``saved_path``: gold saved by ``write_gold_partitioned``, an error if absent. Without it, the gold
+    of ``folder`` is saved first.
+    """
+    if saved_path is None:
+        from .runtime import output_path
+        from .sources.gold_csv import write_gold_by_state
+        saved_path = output_path(spark, "served_by_state", folder)
+        write_gold_by_state(gold(spark, folder), saved_path)
+    return saved_view(spark, saved_path, dash.ViewSpec(state=state))
+
+
 # ---- raw CSV submissions -----------------------------------------------------
 # These jobs take the folder the CSV submission files were landed in.
 

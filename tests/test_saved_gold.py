@@ -72,3 +72,14 @@ def test_blocks_add_up_to_their_districts(spark, data_dir):
     keys = ["state_name", "district_name"]
     blocks = jobs.gold_by_block(spark, folder).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
     assert rows(blocks) == rows(district_summary(jobs.gold(spark, folder)).select(*keys, *counts))
+
+
+def test_state_view_needs_saved_gold(spark, data_dir, tmp_path):
+    folder, path = str(data_dir / "sf0.001"), str(tmp_path / "saved")
+    with pytest.raises(FileNotFoundError, match=path):
+        jobs.state_view_from_saved_gold(spark, folder, path)
+    jobs.write_gold_partitioned(spark, folder, path)
+    served = rows(jobs.state_view_from_saved_gold(spark, "no such register", path))
+    wanted = jobs.gold(spark, folder).where(f"state_name = '{jobs.CHOSEN_STATE}' AND is_desert AND PTR BETWEEN 0 AND 100")
+    assert served == rows(wanted) and served
+    assert rows(jobs.state_view_from_saved_gold(spark, folder)) == served
