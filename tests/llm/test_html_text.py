@@ -27,6 +27,33 @@ def test_all_parts_of_an_article_remain():
     assert main_text(f"<body><main><h1>Title</h1>{parts}</main><div>Box</div></body>") == text
 
 
+def test_names_do_not_cost_the_article_its_text():
+    long = "The body of the article says all there is to say here, at some length."
+    for body in (f'<p class="related">{long}</p>', f'<div class="widget"><p>{long}</p></div>', f'<h2 class="banner">{long}</h2>'):
+        assert main_text(f"<body><article><h1>Title</h1>{body}</article></body>") == f"Title {long}"
+    for name in ("post-comments-list", "commentList", "COMMENTS", "page-Sidebar-left"):
+        assert main_text(f'<body><article><p>{long}</p><div class="{name}">{long * 3}</div></article></body>') == long
+    assert main_text(f'<body><article><p>{long}</p><div class="widget">Buy</div></article></body>') == long
+
+
+def test_headline_beside_the_article():
+    text = "The text of the article is longer than all that stands around it."
+    article = f"<article><p>{text}</p></article>"
+    assert main_text(f"<body><main><h1>Title</h1>{article}<p>Note.</p></main><div>Box</div></body>") == f"Title {text} Note."
+    menu = '<ul><li><a href="/">Some page</a></li></ul>'
+    assert main_text(f"<body><main>{menu}<h1>Title</h1>{article}{menu}</main></body>") == f"Title {text}"
+
+
+def test_article_made_of_links():
+    links = "".join(f'<p><a href="/{i}">Chapter {i} of the book</a></p>' for i in range(5))
+    text = " ".join(f"Chapter {i} of the book" for i in range(5))
+    assert main_text(f"<body><div>Short box.</div><article>{links}</article></body>") == text
+
+
+def test_images_do_not_part_words():
+    assert main_text("<article>foo<img src=a>bar <img> end</article>") == "foobar end"
+
+
 def test_broken_pages():
     assert main_text(None) == main_text("") == main_text("<p") == ""
     assert main_text("just text, a < b") == "just text, a < b"

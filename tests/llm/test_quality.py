@@ -79,7 +79,7 @@ def test_bands_reject_strange_text_and_keep_prose(spark):
     chance = random.Random(3)
     rows = [(i, prose(chance, 150), "en" if i % 3 else None) for i in range(300)]
     rows += [(300, " ".join(chance.choice(["zq", "xkj", "wvq", "jjx"]) + str(chance.randrange(99)) for _ in range(150)), "en")]
-    rows += [(301 + i, t, "odd") for i, t in enumerate(ODD)]
+    rows += [(301 + i, t, "odd") for i, t in enumerate(ODD)] + [(350, "", "en"), (351, None, "en"), (352, " ", None)]
     found = {r["doc_id"]: r for r in perplexity.apply_rules(
         spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, lang string, n_words int")).collect()}
     assert len(found) == len(rows)
