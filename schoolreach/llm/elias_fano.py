@@ -12,9 +12,9 @@ BLOCK_BYTES = 64
 def encode(values: np.ndarray) -> bytes:
     """``values`` (ascending, from 0 on) in about 2 + log2(greatest / number) bits each.
 
-    Layout: number of values and width of the low part (unsigned 64-bit each),
-    number of directory entries, the directory (ones of the high part before each
-    block of 64 bytes), the low parts, and the high parts in unary.
+    Layout: number of values, width of the low part, number of directory entries
+    and bytes of each (unsigned 64-bit), the directory (ones of the high part before
+    each block of 64 bytes), the low parts, and the high parts in unary.
     """
     values = np.asarray(values, np.uint64)
     n, top = len(values), int(values[-1]) if len(values) else 0
@@ -25,7 +25,8 @@ def encode(values: np.ndarray) -> bytes:
     packed = np.packbits(high)
     ones = np.bitwise_count(packed).astype(np.uint64)
     directory = np.concatenate([[0], np.add.reduceat(ones, np.arange(0, len(ones), BLOCK_BYTES)).cumsum()[:-1]])
-    return (struct.pack("<QQQ", n, width, len(directory)) + directory.astype("<u8").tobytes()
+    entry = np.min_scalar_type(n).newbyteorder("<")
+    return (struct.pack("<QQQQ", n, width, len(directory), entry.itemsize) + directory.astype(entry).tobytes()
             + np.packbits(low).tobytes() + packed.tobytes())
 
 
@@ -33,9 +34,9 @@ class EliasFano:
     """Reads single values, or all of them, from what ``encode`` gives."""
 
     def __init__(self, data: bytes):
-        self.n, self.width, blocks = struct.unpack_from("<QQQ", data)
-        self.directory = np.frombuffer(data, "<u8", blocks, 24)
-        start, low_bytes = 24 + 8 * blocks, -(-self.n * self.width // 8)
+        self.n, self.width, blocks, entry = struct.unpack_from("<QQQQ", data)
+        self.directory = np.frombuffer(data, f"<u{entry}", blocks, 32)
+        start, low_bytes = 32 + entry * blocks, -(-self.n * self.width // 8)
         self.low = np.frombuffer(data, np.uint8, low_bytes, start)
         self.high = np.frombuffer(data, np.uint8, offset=start + low_bytes)
 
@@ -43,17 +44,16 @@ class EliasFano:
         return self.n
 
     def __getitem__(self, i: int) -> int:
-        """Value ``i``: one directory search and one block of 64 bytes."""
-        if not 0 <= i < self.n:
-            raise IndexError(i)
-        block = int(np.searchsorted(self.directory, i, "right")) - 1
-        bits = np.unpackbits(self.high[block * BLOCK_BYTES:(block + 1) * BLOCK_BYTES])
-        one = block * BLOCK_BYTES * 8 + int(np.flatnonzero(bits)[i - int(self.directory[block])])
-        first = i * self.width
-        bits = np.unpackbits(self.low[first // 8:(first + self.width + 7) // 8])[first % 8:first % 8 + self.width]
-        return ((one - i) << self.width) | sum(int(b) << k for k, b in enumerate(bits))
-
-    def all(self) -> np.ndarray:
-        high = np.flatnonzero(np.unpackbits(self.high))[:self.n] - np.arange(self.n)
-        bits = np.unpackbits(self.low, count=self.n * self.width).reshape(self.n, self.width).astype(np.int64)
-        return (high << self.width) + (bits << np.arange(self.width)).sum(axis=1, dtype=np.int64)
+        return int(self.select(i, i + 1)[0])
+
+    def select(self, first: int, end: int) -> np.ndarray:
+        """Values ``first`` to ``end`` - 1: a directory search, and only the blocks that hold them are unpacked."""
+        if not 0 <= first < end <= self.n:
+            raise IndexError((first, end))
+        a, b = (int(np.searchsorted(self.directory, i, "right")) - 1 for i in (first, end - 1))
+        ones = np.flatnonzero(np.unpackbits(self.high[a * BLOCK_BYTES:(b + 1) * BLOCK_BYTES]))
+        ones = ones[first - int(self.directory[a]):end - int(self.directory[a])] + a * BLOCK_BYTES * 8
+        at = first * self.width
+        bits = np.unpackbits(self.low[at // 8:(end * self.width + 7) // 8])[at % 8:at % 8 + (end - first) * self.width]
+        low = (bits.reshape(end - first, self.width).astype(np.int64) << np.arange(self.width)).sum(axis=1, dtype=np.int64)
+        return ((ones - np.arange(first, end)) << self.width) + low

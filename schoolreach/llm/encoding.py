@@ -69,6 +69,7 @@ class Encoder:
 
             pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
             self._whole = lambda texts: pieces.encode(texts, num_threads=1)
+            self.greatest = pieces.get_piece_size() - 1
             return
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -76,6 +77,7 @@ class Encoder:
         full.no_truncation()
         full.no_padding()
         self._whole = lambda texts: [e.ids for e in full.encode_batch_fast(texts, add_special_tokens=False)]
+        self.greatest = max(full.get_vocab(with_added_tokens=True).values(), default=0)
         before = full.pre_tokenizer
         added = full.get_added_tokens_decoder().values()
         self.splits = (

@@ -21,54 +21,75 @@ from ..sources.tables import read_table
 from .elias_fano import EliasFano, encode
 from .encoding import encoder, read_tokenizer, strings
 from .packing import END_ID
-from .store import new_path
+from .store import new_path, stored
 from .token_counts import TOKENIZER
 
 BLOCK_TOKENS = 4_000_000
 
 
+def id_bytes(model: bytes, kind: str, end_id: int) -> int:
+    """Bytes that each id of a tokenizer takes: two or four."""
+    return 2 if max(encoder(model, kind).greatest, end_id) < 1 << 16 else 4
+
+
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Write the ids of all ``documents``, each with ``end_id`` appended, to the new folder ``path``.
 
     Null texts are empty. Null ids come first; rows with equal ids are neighbours
-    in any order. Ids take two bytes each where a block allows it. A document
+    in any order. Ids take two bytes each where the vocabulary allows it. A document
     is never split, so one above ``BLOCK_TOKENS`` ids has a longer block.
+
+    Texts are encoded where they are read, since their ids are far smaller to sort.
     """
     model, kind = read_tokenizer(tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
+    width = id_bytes(model, kind, end_id)
+    end = np.array([end_id], f"<u{width}").tobytes()
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = encoder(model, kind)
+        for batch in batches:
+            held, size, done = [], 0, 0
+            for ids in known.ids(strings(batch.column(1))):
+                held.append(np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes() + end)
+                size += len(held[-1])
+                if size >= BLOCK_TOKENS:
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(held)), pa.array(held, pa.binary())], names=["doc_id", "ids"])
+                    held, size, done = [], 0, done + len(held)
+            if held:
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done), pa.array(held, pa.binary())], names=["doc_id", "ids"])
+        known.rest()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, part = encoder(model, kind), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         docs, ids, stops, block = [], [], [0], 0
 
         def made() -> pa.RecordBatch:
-            tokens = np.frombuffer(b"".join(ids), "<u4")
-            width = 2 if tokens.max() < 1 << 16 else 4
             return pa.RecordBatch.from_pydict({
-                "part": [part], "block": [block], "n_tokens": [len(tokens)], "width": [width],
-                "doc_ids": pa.array([docs], pa.list_(kinds)), "boundaries": [encode(np.array(stops))],
-                "ids": [tokens.astype(f"<u{width}").tobytes()],
+                "part": [part], "block": [block], "n_tokens": [stops[-1]], "width": [width],
+                "doc_ids": pa.array([docs], pa.list_(kinds)), "boundaries": [encode(np.array(stops))], "ids": [b"".join(ids)],
             }, schema=pa.schema([("part", pa.int64()), ("block", pa.int64()), ("n_tokens", pa.int64()), ("width", pa.int32()),
                                  ("doc_ids", pa.list_(kinds)), ("boundaries", pa.binary()), ("ids", pa.binary())]))
 
         for batch in batches:
             kinds = batch.column(0).type
-            for doc, own in zip(batch.column(0).to_pylist(), known.ids(strings(batch.column(1))), strict=True):
+            for doc, own in zip(batch.column(0).to_pylist(), batch.column(1)):
                 docs.append(doc)
-                ids.append(own + end)
-                stops.append(stops[-1] + len(own) // 4 + 1)
+                ids.append(own.as_py())
+                stops.append(stops[-1] + len(ids[-1]) // width)
                 if stops[-1] >= BLOCK_TOKENS:
                     yield made()
                     docs, ids, stops, block = [], [], [0], block + 1
         if docs:
             yield made()
-        known.rest()
 
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    own = rows.schema[0]
+    # Stored first, as dividing by range reads its input twice.
+    found = stored(rows.mapInArrow(encoded, T.StructType([own, *T.DataType.fromDDL("ids binary")])), "document-ids")
     schema = T.StructType([
         *T.DataType.fromDDL("part long, block long, n_tokens long, width int"),
-        T.StructField("doc_ids", T.ArrayType(rows.schema[0].dataType)), *T.DataType.fromDDL("boundaries binary, ids binary")])
-    (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(blocks, schema)
+        T.StructField("doc_ids", T.ArrayType(own.dataType)), *T.DataType.fromDDL("boundaries binary, ids binary")])
+    (found.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(blocks, schema)
      .write.parquet(path))
 
 
@@ -82,10 +103,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for k in range(batch.num_rows):
                 part, block, width, _, boundaries, ids = (c[k].as_py() if i != 3 else None for i, c in enumerate(batch.columns))
-                stops = EliasFano(boundaries).all()
+                stops = EliasFano(boundaries)
                 tokens, docs = np.frombuffer(ids, f"<u{width}"), batch.column(3)[k].values
                 for first in range(0, len(docs), 1000):
-                    own = stops[first:first + 1001]
+                    own = stops.select(first, min(first + 1001, len(stops)))
                     n = len(own) - 1
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(n, part)), pa.array(np.full(n, block)), pa.array(own[:-1]), docs.slice(first, n),

@@ -120,7 +120,9 @@ def test_pieces_that_fit_nowhere_have_no_place(spark):
 @given(st.lists(st.integers(0, 10_000)).map(sorted))
 def test_elias_fano_round_trip(values):
     coded = EliasFano(encode(np.array(values, np.int64)))
-    assert coded.all().tolist() == values == [coded[i] for i in range(len(coded))]
+    assert values == [coded[i] for i in range(len(coded))]
+    for first in range(0, len(values), 7):
+        assert coded.select(first, len(values)).tolist() == values[first:]
 
 
 def test_elias_fano_is_small():
@@ -142,6 +144,18 @@ def test_token_files_round_trip(spark, documents, library, monkeypatch):
         start += len(ids)
 
 
+def test_token_files_of_repeated_ids_and_no_rows(spark, library):
+    rows = [(7, "one two"), (None, "three"), (7, "one two"), (None, None), (7, ""), (2, "x")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    path, none = new_path(spark, "test-token-files"), new_path(spark, "test-token-files")
+    token_files.write_token_files(documents, path, PATH)
+    found = token_files.read_token_files(spark, path).orderBy("part", "block", "at").collect()
+    assert [r["doc_id"] for r in found] == [None, None, 2, 7, 7, 7]
+    assert sorted(map(str, (np.frombuffer(r["ids"], "<u4").tolist() for r in found))) == sorted(str(library(t or "") + [2]) for _, t in rows)
+    token_files.write_token_files(documents.limit(0), none, PATH)
+    assert token_files.read_token_files(spark, none).count() == 0
+
+
 def test_checksums_of_documents(spark, data_dir, library):
     folder = str(data_dir / "sf0.001")
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
