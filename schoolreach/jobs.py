@@ -29,6 +29,7 @@ from .operators.cleaning import (
 )
 from .operators.nearest import k_nearest, knn_join as _knn_join
 from .plans import dashboard as dash
+from .plans import monitoring as mon
 from .plans import planning as plan
 from .plans import register as reg
 from .plans import reports as rep
@@ -215,6 +216,16 @@ def schools_within_reach(spark: SparkSession, folder: str) -> DataFrame:
     return plan.schools_within_reach(*_levels(spark, folder, current=True))
 
 
+def secondary_closure_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary schools that would become deserts if a secondary school closed."""
+    return mon.secondary_closure_impact(*_levels(spark, folder, current=True))
+
+
+def isolation_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas with far more desert schools in and around them than chance would explain."""
+    return mon.isolation_hotspots(current_gold(spark, folder))
+
+
 # ---- cleaning audits -------------------------------------------------------
 
 def sanitize(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,6 +283,28 @@ def latest_record_per_school(spark: SparkSession, folder: str) -> DataFrame:
     return reg.latest_record_per_school(register_table(spark, folder))
 
 
+def submissions_by_period(spark: SparkSession, folder: str, summary_path: str | None = None) -> DataFrame:
+    """Schools that reported in any span of months, from monthly summaries that are written first."""
+    from .runtime import output_path
+    summary_path = summary_path or output_path(spark, "monthly_submissions", folder)
+    write_parquet(mon.monthly_submissions(register_table(spark, folder)), summary_path)
+    return mon.submissions_by_period(read_parquet(spark, summary_path, "monthly summaries"))
+
+
+def stream_current_schools(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Read the register's files as a stream into a table of current rows, and return that table.
+
+    ``out_path`` holds the table and the progress, so a later call goes on with new files only.
+    """
+    from .runtime import output_path
+    from .sources.tables import table_path
+    from .streaming.current import read_current, start_current_schools
+    out_path = (out_path or output_path(spark, "current_schools", folder)).rstrip("/")
+    start_current_schools(spark, table_path(folder, "school_register"), f"{out_path}/table", f"{out_path}/progress",
+                          files_per_batch=8, available_now=True).awaitTermination()
+    return read_current(spark, f"{out_path}/table")
+
+
 def repair_register(spark: SparkSession, folder: str) -> DataFrame:
     """Register rows with shifted or swapped names and coordinates put right."""
     from .plans.repair import repair_register as _repair
