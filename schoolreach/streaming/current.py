@@ -45,11 +45,13 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 
 def start_current_schools(spark: SparkSession, uploads: str, table: str, checkpoint: str, *, files_per_batch: int = 1,
                           available_now: bool = False, every: str = "30 seconds") -> StreamingQuery:
-    """Follow the register files at ``uploads`` and keep ``table``. ``checkpoint`` holds the progress.
+    """Follow the register files at ``uploads`` (a folder, or one file) and keep ``table``. ``checkpoint`` holds the progress.
 
     ``available_now`` takes the files that are there and stops.
     """
-    schema = read_parquet(spark, uploads, "register uploads").schema
+    schema, uploads = read_parquet(spark, uploads, "register uploads").schema, uploads.rstrip("/")
+    # A stream takes a single file only from a pattern, here one that matches just this path.
+    uploads = f"{uploads[:-1]}[{uploads[-1]}]"
     writer = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(uploads)
         .writeStream.foreachBatch(lambda rows, i: keep_current(rows, i, table)).option("checkpointLocation", checkpoint)
