@@ -32,6 +32,12 @@ def id_bytes(model: bytes, kind: str, end_id: int) -> int:
     return 2 if max(encoder(model, kind).greatest, end_id) < 1 << 16 else 4
 
 
+def byte_strings(tokens: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """The bytes of ``tokens`` between each two ``stops``."""
+    ends = (stops * tokens.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(stops) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(tokens))])
+
+
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Write the ids of all ``documents``, each with ``end_id`` appended, to the new folder ``path``.
 
@@ -43,20 +49,20 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """
     model, kind = read_tokenizer(tokenizer)
     width = id_bytes(model, kind, end_id)
-    end = np.array([end_id], f"<u{width}").tobytes()
+    end = np.array([end_id], "<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(model, kind)
         for batch in batches:
             held, size, done = [], 0, 0
-            for ids in known.ids(strings(batch.column(1))):
-                held.append(np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes() + end)
-                size += len(held[-1])
-                if size >= BLOCK_TOKENS:
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(held)), pa.array(held, pa.binary())], names=["doc_id", "ids"])
-                    held, size, done = [], 0, done + len(held)
-            if held:
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done), pa.array(held, pa.binary())], names=["doc_id", "ids"])
+            for k, ids in enumerate(known.ids(strings(batch.column(1))), 1):
+                held.append(ids)
+                size += len(ids)
+                if size >= 4 * BLOCK_TOKENS or k == batch.num_rows:
+                    tokens = np.frombuffer(end.join([*held, b""]), "<u4").astype(f"<u{width}")
+                    stops = np.cumsum([0, *(len(ids) // 4 + 1 for ids in held)])
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, k - done), byte_strings(tokens, stops)], names=["doc_id", "ids"])
+                    held, size, done = [], 0, k
         known.rest()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,14 +110,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for k in range(batch.num_rows):
                 part, block, width, _, boundaries, ids = (c[k].as_py() if i != 3 else None for i, c in enumerate(batch.columns))
                 stops = EliasFano(boundaries)
-                tokens, docs = np.frombuffer(ids, f"<u{width}"), batch.column(3)[k].values
+                tokens, docs = np.frombuffer(ids, f"<u{width}").astype("<u4"), batch.column(3)[k].values
                 for first in range(0, len(docs), 1000):
                     own = stops.select(first, min(first + 1001, len(stops)))
                     n = len(own) - 1
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(n, part)), pa.array(np.full(n, block)), pa.array(own[:-1]), docs.slice(first, n),
-                         pa.array(np.diff(own)),
-                         pa.array([tokens[a:b].astype("<u4").tobytes() for a, b in zip(own[:-1], own[1:])], pa.binary())],
+                         pa.array(np.diff(own)), byte_strings(tokens[own[0]:own[-1]], own - own[0])],
                         names=["part", "block", "at", "doc_id", "n_tokens", "ids"])
 
     schema = T.StructType([
