@@ -216,6 +216,12 @@ def schools_within_reach(spark: SparkSession, folder: str) -> DataFrame:
     return plan.schools_within_reach(*_levels(spark, folder, current=True))
 
 
+def same_school_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of schools near each other whose names are nearly equal."""
+    from .plans.same_school import same_school_candidates as _candidates
+    return _candidates(clean_schools(reg.latest_record_per_school(register_table(spark, folder))))
+
+
 def secondary_closure_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Primary schools that would become deserts if a secondary school closed."""
     return mon.secondary_closure_impact(*_levels(spark, folder, current=True))
