@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from schoolreach.operators import nearest
 from schoolreach.operators.nearest import k_nearest, knn_join, nearest_join
 
 R = 6371.0
@@ -121,3 +122,26 @@ def test_knn_join_with_fewer_targets_than_k(spark):
 def test_no_targets_is_an_error(spark):
     with pytest.raises(ValueError):
         k_nearest(frame(spark, made_up_points(5, seed=9)), frame(spark, []), k=1).collect()
+
+
+def test_points_find_their_leaf_without_a_shuffle(spark):
+    split = spark.createDataFrame([(0, 0, 0), (1, 1, 1)], "level int, cx long, cy long")
+    rows = spark.createDataFrame([(0, 0, 0), (1, 1, 1), (2, 2, 3), (3, 4, 6), (0, 5, 5), (1, 0, 1)], split.schema)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        leaves = nearest._in_leaves(rows, split, nearest._METRICS["planar"])
+        assert "hashpartitioning" not in leaves._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in leaves.collect()} == {(2, 2, 3), (0, 5, 5), (1, 0, 1)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_many_points_around_few_targets_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BATCH", 20)
+    points = [(f"P{i}", 20.0 + i / 1e4, 75.0) for i in range(200)]
+    targets = [(f"T{i}", 20.0 + i / 1e3, 75.001) for i in range(20)]
+    got = k_nearest(frame(spark, points), frame(spark, targets), k=1).collect()
+    expected = brute(points, targets, 1)
+    assert len(got) == len(points)
+    assert all(math.isclose(r["distance"], expected[(r["_p_lat"], r["_p_lon"])][0][0], abs_tol=1e-9) for r in got)
