@@ -33,6 +33,7 @@ from .suffix_array import suffix_array, words
 LENGTH = 50
 GRAM = 20
 CHUNK_BYTES = 4_000_000
+SHARD_BYTES = 16_000_000  # of text for each shard, so that its suffix array fits a task
 MOST_WINDOWS = 64  # of one piece
 BETWEEN = 255  # no UTF-8 text has this byte
 NO_ID = -(1 << 63)
@@ -185,6 +186,12 @@ def _chunks(documents: DataFrame) -> DataFrame:
     return stored(rows.mapInArrow(gather, "chunk long, docs array<long>, sizes array<long>, data binary"), "chunks")
 
 
+def shard_count(chunks: DataFrame) -> int:
+    """Shards for the text in ``chunks``: one for each ``SHARD_BYTES``, and no fewer than shuffle partitions."""
+    size = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n))).first()[0] or 0
+    return max(int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes) for each row of ``documents``.
 
@@ -192,8 +199,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     with a smaller integer doc_id. Null texts are empty, a null id is smaller than
     all others, and rows with equal ids don't remove each other's text.
     """
-    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = _chunks(documents)
+    shards = shard_count(chunks)
 
     def name_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for k in range(b.num_rows) for r in b.slice(k, 1).to_pylist()):

@@ -58,3 +58,12 @@ def test_removal_equals_brute_force(spark):
 
 def test_empty_table(spark):
     assert repeated_passages.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shards_follow_the_text(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 100)
+    documents = [(i, f"{i % 3}" * 60 + "shared passage of some length, in every one of the documents") for i in range(30)]
+    rows = spark.createDataFrame(documents, "doc_id long, text string")
+    assert repeated_passages.shard_count(repeated_passages._chunks(rows)) == 36
+    found = repeated_passages.remove_repeats(rows).collect()
+    assert sorted((*tuple(r)[:4], bytes(r["kept"])) for r in found) == sorted(brute(documents))
