@@ -35,17 +35,25 @@ _OPTIONS = {
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = f",({_QUOTED}|[^,]*)"
 
+# Size of the files that one batch of a stream takes.
+BATCH_BYTES = 256_000_000
+
 
 class MissingColumnError(ValueError):
     """A CSV file's header lacks a required column."""
 
 
-def csv_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def csv_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The CSV files landing under ``folder`` as a stream of their records'
-    first fields with the file's path (see ``paths_of``)."""
+    first fields with the file's path (see ``paths_of``).
+
+    A batch takes ``files_per_batch`` files, or by default those waiting up to ``BATCH_BYTES``,
+    so that many small files don't take a batch each.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema("_c0 STRING").options(**_OPTIONS)
-        .option("maxFilesPerTrigger", files_per_batch).csv(folder)
+        .option(*limit).csv(folder)
         .select("_c0", F.col("_metadata.file_path").alias("_file"))
     )
 

@@ -76,12 +76,12 @@ def silver_batch(batch: DataFrame, batch_id: int, silver_path: str) -> BatchRepo
 
 
 def start_silver_ingest(spark: SparkSession, landing: str, silver_path: str, checkpoint: str, *,
-                        files_per_batch: int = 1, available_now: bool = False,
+                        files_per_batch: int | None = None, available_now: bool = False,
                         every: str = "30 seconds") -> StreamingQuery:
     """Start ingesting CSV files landing under ``landing`` into silver.
 
     ``available_now`` processes the files present and stops; otherwise the
-    folder is polled ``every`` interval.
+    folder is polled ``every`` interval. Batches are as in ``csv_stream``.
     """
     writer = (
         csv_stream(spark, landing, files_per_batch).writeStream
@@ -93,7 +93,7 @@ def start_silver_ingest(spark: SparkSession, landing: str, silver_path: str, che
 
 
 def ingest_available_csv(spark: SparkSession, landing: str, silver_path: str, checkpoint: str,
-                         files_per_batch: int = 1) -> None:
+                         files_per_batch: int | None = None) -> None:
     """Ingest every CSV file landed so far and not yet ingested, then stop."""
     _run(start_silver_ingest(spark, landing, silver_path, checkpoint,
                              files_per_batch=files_per_batch, available_now=True))

@@ -80,3 +80,11 @@ def test_silver_stream_survives_restart(spark, scratch):
     batch = spark.read.parquet(f"{scratch}/silver-batch").select(*SILVER_CSV_COLUMNS)
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
     assert streamed.count() == 3
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    landing, silver = f"{scratch}/small-files", f"{scratch}/small-files-silver"
+    write_folder(landing, FILES)
+    ingest.ingest_available_csv(spark, landing, silver, f"{scratch}/small-files-ckpt")
+    assert [name for name in os.listdir(silver) if name.startswith("batch-")] == ["batch-0000000000"]
+    assert ingest.read_silver(spark, silver).count() == 3
