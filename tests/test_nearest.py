@@ -145,3 +145,10 @@ def test_many_points_around_few_targets_are_searched_in_parts(spark, monkeypatch
     expected = brute(points, targets, 1)
     assert len(got) == len(points)
     assert all(math.isclose(r["distance"], expected[(r["_p_lat"], r["_p_lon"])][0][0], abs_tol=1e-9) for r in got)
+
+
+def test_schools_are_not_joined_back_to_the_search(spark):
+    points, targets = made_up_points(50, seed=10), made_up_points(20, seed=11)
+    found = nearest_join(frame(spark, points), frame(spark, targets))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
