@@ -123,3 +123,12 @@ def test_display_text_rounds_stored_value_half_even(spark):
     assert got == [None if v is None else f"{v:.1f}" for v in vals]
     got0 = [r[0] for r in df.select(dash.fixed_decimals("x", 0)).collect()]
     assert got0 == [None if v is None else f"{v:.0f}" for v in vals]
+
+
+def test_priority_lists_only_sort_schools_that_a_request_names(spark):
+    gold = spark.createDataFrame(made_up_gold(), GOLD)
+    asked = dt.datetime(2025, 1, 1)
+    one = spark.createDataFrame([(1, asked, "Alpha", None, None, True, False, 0, 100)], REQUESTS)
+    plan = rq.view_request_priority_lists(gold, one)._jdf.queryExecution().optimizedPlan().toString()
+    # A plan is read from below: what drops the other schools stands under the sorting.
+    assert "LeftSemi" in plan[plan.rindex("Window ["):]
