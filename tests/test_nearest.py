@@ -152,3 +152,23 @@ def test_schools_are_not_joined_back_to_the_search(spark):
     found = nearest_join(frame(spark, points), frame(spark, targets))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_boxes_that_a_remote_point_meets_are_not_sorted(spark, monkeypatch):
+    plans = []
+
+    def kept(df, keep=nearest.materialize):
+        if "bound" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(nearest, "materialize", kept)
+    # A crowded town, and schools some way off that their own cells leave without a target.
+    targets = [(f"T{i:04d}", 20.0 + i % 40 / 1e3, 75.0 + i // 40 / 1e3) for i in range(1600)]
+    points = [(f"P{i}", 20.06 + i / 1e3, 75.1 + i / 1e2) for i in range(20)]
+    got = k_nearest(frame(spark, points), frame(spark, targets), k=2).collect()
+    assert plans and not any("Window" in plan for plan in plans)
+    expected = brute(points, targets, 2)
+    assert len(got) == 2 * len(points)
+    for r in got:
+        assert math.isclose(r["distance"], expected[(r["_p_lat"], r["_p_lon"])][r["rank"] - 1][0], abs_tol=1e-9)
