@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RULES, Rules
-from .gold import build_gold_detail, project_gold
+from ..operators.cleaning import clean_schools
+from ..runtime import materialize
+from .gold import SCORED_COLUMNS, build_gold_detail, project_gold, scored_nearest
 from .register import latest_record_per_school
 
 # Relative difference below which two distances count as equal.
@@ -65,5 +67,11 @@ def status_changes(before: DataFrame, after: DataFrame, tolerance: float = DISTA
 
 
 def desert_status_changes(register: DataFrame, cutoff: dt.datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Changes of current-row gold once uploads from ``cutoff`` on are taken in."""
-    return status_changes(gold_latest(loaded_before(register, cutoff), rules), gold_latest(register, rules))
+    """Changes of current-row gold once uploads from ``cutoff`` on are taken in.
+
+    Names and categories don't tell of a change, so they are left out before the searches.
+    """
+    def scored(rows: DataFrame) -> DataFrame:
+        return scored_nearest(materialize(clean_schools(latest_record_per_school(rows), rules).select(*SCORED_COLUMNS)), rules)
+
+    return status_changes(scored(loaded_before(register, cutoff)), scored(register))
