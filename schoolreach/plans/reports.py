@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import clean_schools
+from ..runtime import materialize
 from .dashboard import top_per_group
-from .gold import build_gold_detail
+from .gold import SCORED_COLUMNS, scored_nearest, split_levels
 
 
 def desert_schools(gold: DataFrame) -> DataFrame:
@@ -156,11 +157,13 @@ def secondary_load(current: DataFrame) -> DataFrame:
 
     ``current`` has one register row per school. Pupils are summed per target
     before the join, so a school that many others have as nearest is one row.
+    The rows are cleaned once, for the search and for the schools' own pupils.
     """
-    moved = build_gold_detail(current).groupBy(F.col("nearest_id").alias("school_id")).agg(
+    clean = materialize(clean_schools(current).select(*SCORED_COLUMNS))
+    moved = scored_nearest(clean).groupBy(F.col("nearest_id").alias("school_id")).agg(
         F.count(F.lit(1)).alias("primaries"), F.sum("total_students").alias("moved_students")
     )
-    own = clean_schools(current).filter(F.col("is_high_school") == 1).select(
+    own = split_levels(clean)[1].select(
         "school_id", F.coalesce(F.col("total_students"), F.lit(0.0)).cast("double").alias("own_students")
     )
     moving = F.coalesce(F.col("moved_students"), F.lit(0.0)).cast("double")
