@@ -43,6 +43,11 @@ class MissingColumnError(ValueError):
     """A CSV file's header lacks a required column."""
 
 
+def batch_limit(files_per_batch: int | None) -> tuple[str, int]:
+    """The option of a file stream that limits a batch to so many files, or by default to ``BATCH_BYTES``."""
+    return ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+
+
 def csv_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The CSV files landing under ``folder`` as a stream of their records'
     first fields with the file's path (see ``paths_of``).
@@ -50,10 +55,9 @@ def csv_stream(spark: SparkSession, folder: str, files_per_batch: int | None = N
     A batch takes ``files_per_batch`` files, or by default those waiting up to ``BATCH_BYTES``,
     so that many small files don't take a batch each.
     """
-    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema("_c0 STRING").options(**_OPTIONS)
-        .option(*limit).csv(folder)
+        .option(*batch_limit(files_per_batch)).csv(folder)
         .select("_c0", F.col("_metadata.file_path").alias("_file"))
     )
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans import requests as rq
 from ..plans.silver import SILVER_CSV_COLUMNS, report_of, silver_with_report
-from ..sources.csv_files import csv_stream, paths_of, read_csv_by_header
+from ..sources.csv_files import batch_limit, csv_stream, paths_of, read_csv_by_header
 from ..sources.tables import write_parquet
 
 _log = logging.getLogger(__name__)
@@ -113,10 +113,13 @@ def answer_batch(batch: DataFrame, batch_id: int, gold: DataFrame, cells: DataFr
 
 
 def start_request_answers(spark: SparkSession, gold: DataFrame, landing: str, out_path: str,
-                          checkpoint: str, *, files_per_batch: int = 1, available_now: bool = False,
+                          checkpoint: str, *, files_per_batch: int | None = None, available_now: bool = False,
                           every: str = "5 seconds") -> StreamingQuery:
     """Start answering the request files landing under ``landing``.
 
+    Every batch reads all of gold's cells, so one takes all files that wait, up to
+    ``BATCH_BYTES``, unless ``files_per_batch`` is given.
+
     ``gold`` stays fixed while the stream runs; its per-view aggregate
     cells are computed once, kept, and shared by every micro-batch.
     """
@@ -124,7 +127,7 @@ def start_request_answers(spark: SparkSession, gold: DataFrame, landing: str, ou
     cells.count()
     source = (
         spark.readStream.schema(VIEW_REQUEST_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*batch_limit(files_per_batch))
         .parquet(landing)
     )
     writer = (
@@ -137,7 +140,7 @@ def start_request_answers(spark: SparkSession, gold: DataFrame, landing: str, ou
 
 
 def answer_available_requests(spark: SparkSession, gold: DataFrame, landing: str, out_path: str,
-                              checkpoint: str, files_per_batch: int = 1) -> None:
+                              checkpoint: str, files_per_batch: int | None = None) -> None:
     """Answer every request file landed so far and not yet answered, then stop."""
     _run(start_request_answers(spark, gold, landing, out_path, checkpoint,
                                files_per_batch=files_per_batch, available_now=True))

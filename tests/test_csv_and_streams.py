@@ -88,3 +88,19 @@ def test_small_files_share_a_batch(spark, scratch):
     ingest.ingest_available_csv(spark, landing, silver, f"{scratch}/small-files-ckpt")
     assert [name for name in os.listdir(silver) if name.startswith("batch-")] == ["batch-0000000000"]
     assert ingest.read_silver(spark, silver).count() == 3
+
+
+def test_waiting_requests_share_a_batch(spark, scratch):
+    gold = spark.createDataFrame(
+        [("a", "S", "D", "C", 6.0, 12.0, True, False, 50), ("b", "S", "D", "C", 1.0, 30.0, False, False, 0)],
+        "school_id STRING, state_name STRING, district_name STRING, school_category STRING, distance_km DOUBLE, "
+        "PTR DOUBLE, is_desert BOOLEAN, is_zombie BOOLEAN, fragility_score INT")
+    landing, out = f"{scratch}/requests", f"{scratch}/request-answers"
+    requests = spark.range(6, numPartitions=3).selectExpr(
+        "id AS request_id", "timestamp '2026-01-01' AS requested_at", "'S' AS state_name", "string(null) AS district_name",
+        "string(null) AS school_category", "id % 2 = 0 AS show_deserts", "false AS show_zombies", "0 AS ptr_low", "100 AS ptr_high")
+    requests.write.parquet(landing)
+    ingest.answer_available_requests(spark, gold, landing, out, f"{scratch}/request-ckpt")
+    assert [name for name in os.listdir(out) if name.startswith("batch-")] == ["batch-0000000000"]
+    answers = {r["request_id"]: r["schools"] for r in ingest.read_answers(spark, out).collect()}
+    assert answers == {i: 1 if i % 2 == 0 else 2 for i in range(6)}
