@@ -73,3 +73,16 @@ def test_merged_months_with_other_rows_are_merged_again(spark, scratch):
     # The first rows are gone, and a new month came.
     assert replay(rows[10:]) == ["2025-02", "2025-03"]
     assert replay(rows[10:]) == []
+
+
+def test_a_small_merge_takes_few_jobs(spark, scratch):
+    schema = ", ".join(f"{c} STRING" for c in COLUMNS) + ", loaded_at TIMESTAMP"
+    register = spark.createDataFrame(made_up_register(), schema)
+    store = GoldStore(spark, f"{scratch}/store-jobs")
+    replay_by_month(spark, register, store, stop_after=1)
+    spark.sparkContext.setJobGroup("small merge", "one month merged")
+    try:
+        replay_by_month(spark, register, store, stop_after=1)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small merge")) <= 50
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

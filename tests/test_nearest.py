@@ -172,3 +172,14 @@ def test_boxes_that_a_remote_point_meets_are_not_sorted(spark, monkeypatch):
     assert len(got) == 2 * len(points)
     for r in got:
         assert math.isclose(r["distance"], expected[(r["_p_lat"], r["_p_lon"])][r["rank"] - 1][0], abs_tol=1e-9)
+
+
+def test_few_points_are_compared_with_every_target(spark):
+    schema = "school_id STRING, latitude DOUBLE, longitude DOUBLE"
+    points = made_up_points(150, 5) + [("lost", None, 70.0)]
+    targets = made_up_points(60, 6)
+    targets += [("A-twin", *targets[0][1:]), ("no place", 20.0, None)]
+    p, t = (spark.createDataFrame(rows, schema) for rows in (points, targets))
+    few = nearest_join(p, t, n_points=len(points)).collect()
+    assert len(few) == len(points)
+    assert sorted(map(str, few)) == sorted(map(str, nearest_join(p, t).collect()))
