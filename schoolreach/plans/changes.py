@@ -17,7 +17,7 @@ from ..config import DEFAULT_RULES, Rules
 from ..operators.cleaning import clean_schools
 from ..runtime import materialize
 from .gold import SCORED_COLUMNS, build_gold_detail, project_gold, scored_nearest
-from .register import latest_record_per_school
+from .register import latest_record_per_school, latest_schools
 
 # Relative difference below which two distances count as equal.
 DISTANCE_TOLERANCE = 1e-9
@@ -25,7 +25,7 @@ DISTANCE_TOLERANCE = 1e-9
 
 def gold_latest(register: DataFrame, rules: Rules = DEFAULT_RULES, report: list | None = None) -> DataFrame:
     """Gold of the current row of every school code."""
-    return project_gold(build_gold_detail(latest_record_per_school(register), rules, report))
+    return project_gold(build_gold_detail(latest_schools(register), rules, report))
 
 
 def loaded_before(register: DataFrame, cutoff: dt.datetime) -> DataFrame:

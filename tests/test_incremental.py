@@ -4,7 +4,9 @@ import datetime as dt
 
 import numpy as np
 
+from schoolreach import jobs
 from schoolreach.plans.changes import gold_latest
+from schoolreach.plans.gold import TEXT_COLUMNS
 from schoolreach.plans.incremental import GoldStore, replay_by_month
 
 COLUMNS = ("udise_school_code school_name state_name district_name block_name latitude longitude class_from "
@@ -86,3 +88,14 @@ def test_a_small_merge_takes_few_jobs(spark, scratch):
         assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small merge")) <= 50
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_text_columns_nobody_reads_stay_out_of_gold(spark, tmp_path):
+    schema = ", ".join(f"{c} STRING" for c in COLUMNS) + ", loaded_at TIMESTAMP"
+    spark.createDataFrame(made_up_register(), schema).write.parquet(f"{tmp_path}/school_register.parquet")
+    narrow = jobs.gold(spark, str(tmp_path), texts=())
+    assert not set(narrow.columns) & set(TEXT_COLUMNS)
+    assert not set(jobs.current_gold(spark, str(tmp_path)).columns) & set(TEXT_COLUMNS)
+    whole = jobs.gold(spark, str(tmp_path))
+    assert set(TEXT_COLUMNS) < set(whole.columns)
+    assert sorted(map(str, narrow.collect())) == sorted(map(str, whole.select(narrow.columns).collect()))
